@@ -34,7 +34,8 @@ def month_start(col: str | Column) -> Column:
 def week_start(col: str | Column) -> Column:
     """The Monday on or before a date."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("week", F.to_date(c)).cast("date")
+    d = F.to_date(c)
+    return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
 
 
 def ts(value: str | dt.datetime) -> Column:
@@ -48,4 +49,4 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later`` as a double."""
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(a.cast("timestamp")) - F.unix_micros(b.cast("timestamp"))).cast("double") / 1e6
+    return F.timestamp_diff("MICROSECOND", b, a).cast("double") / 1e6
