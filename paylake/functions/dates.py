@@ -50,3 +50,9 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return F.timestamp_diff("MICROSECOND", b, a).cast("double") / 1e6
+
+
+def hour_start(col: str | Column) -> Column:
+    """A timestamp without zone cut to the start of its hour (no time-zone arithmetic)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

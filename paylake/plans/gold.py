@@ -290,3 +290,17 @@ def clustered_fact_write(spark: SparkSession, root: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return clustered_write(_fact(spark, root), name, path, "CustomerID",
                            ["TransactionDate_SK", "Transaction_Source"], buckets)
+
+
+def category_path_resolution(spark: SparkSession, root: str) -> DataFrame:
+    from paylake.operators.hierarchy import resolve_paths
+    return resolve_paths(read_table(spark, root, "company_categories"))
+
+
+def transaction_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Transactions whose USD amount is far from their company-and-currency median."""
+    from paylake.operators.robust import robust_scores
+    fact = _fact(spark, root).where(F.col("Amount_USD").isNotNull())
+    scored = robust_scores(fact, ["CompanyID", "Currency"], "Amount_USD")
+    return scored.where(F.col("score") > threshold).select(
+        "TransactionID", "CompanyID", "Currency", "Amount_USD", "median", "mad", "score")

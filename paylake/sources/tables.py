@@ -22,3 +22,13 @@ def read_source(spark: SparkSession, location: str, columns: Sequence[str] | Non
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     return read_source(spark, table_path(root, name), columns)
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path a file-stream source can read for one table: its folder, or a glob matching only its file."""
+    path = table_path(root, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
+    return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
