@@ -8,9 +8,11 @@ landing day, so reprocessing a day range overwrites just those partitions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylake.functions.dates import ts
 from paylake.session import work_dir
@@ -87,31 +89,51 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_new(spark: SparkSession, landed: DataFrame, bronze_path: str, bookmark_path: str,
                now: dt.datetime | str) -> DataFrame:
-    """Bronze-ingest only files absent from the bookmark; record them after the data is written.
-
-    The bookmark is a table of file names, one folder per run, committed by a
-    marker: a run that fails before its marker is ignored, and its files are
-    picked up again by the next run (its partial output is replaced per partition).
-    Returns (source_file_name, lines) for the files this run ingested.
+    """Bronze-ingest only files absent from the bookmark, then record them.
+
+    The bookmark is a table of (file, lines), one folder per run, committed by a
+    marker written after the data.  Each run writes its bronze rows under its own
+    ``ingest_run=`` folder, and readers take only committed runs
+    (:func:`read_ingested`), so a run that fails before its marker is invisible and
+    its files are simply taken again by the next run.  Returns (source_file_name,
+    lines) of this run.
     """
     done = [f"{bookmark_path}/{d}" for d in files.list_dirs(spark, bookmark_path)
-            if files.exists(spark, f"{bookmark_path}/{d}/_COMMITTED")]
+            if files.exists(spark, f"{bookmark_path}/{d}/_COMMITTED")
+            and files.exists(spark, f"{bookmark_path}/{d}/files")]
     todo = landed
     if done:
-        seen = spark.read.schema("source_file_name string, lines bigint").parquet(*done).select(
+        seen = spark.read.schema("source_file_name string, lines bigint").parquet(*[f"{d}/files" for d in done]).select(
             F.col("source_file_name").alias("file_name"))
         todo = landed.join(seen, "file_name", "left_anti")
-    rows, _ = bronze_split(todo, now)
     lines = L.clean_lines(todo)
-    counts = lines.where(~F.col("blank") & ~((F.col("line_number") == 1) & F.col("source_system").isin(L.CSV_SOURCES))) \
-        .groupBy(F.col("file_name").alias("source_file_name")).agg(F.count("*").alias("lines"))
-    files_seen = lines.select(F.col("file_name").alias("source_file_name")).distinct() \
-        .join(counts, "source_file_name", "left").select("source_file_name", F.coalesce("lines", F.lit(0)).alias("lines"))
-    run = f"{bookmark_path}/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    write_bronze(rows, bronze_path, mode="partitions")
-    files_seen.write.parquet(run)
+    header = (F.col("line_number") == 1) & F.col("source_system").isin(L.CSV_SOURCES)
+    per_file = lines.groupBy(F.col("file_name").alias("source_file_name")).agg(
+        F.count_if(~F.col("blank") & ~header).alias("lines"))
+    name = f"{len(files.list_dirs(spark, bookmark_path)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    run = f"{bookmark_path}/{name}"
+    per_file.write.parquet(f"{run}/_pending_files")
+    taken = spark.read.parquet(f"{run}/_pending_files")
+    if taken.isEmpty():
+        files.touch(spark, f"{run}/_COMMITTED")
+        return taken
+    rows, _ = bronze_split(todo.join(taken.select(F.col("source_file_name").alias("file_name")), "file_name",
+                                     "left_semi"), now)
+    write_bronze(rows, f"{bronze_path}/ingest_run={name}")
+    taken.write.parquet(f"{run}/files")
     files.touch(spark, f"{run}/_COMMITTED")
-    return spark.read.parquet(run)
+    return spark.read.parquet(f"{run}/files")
+
+
+def read_ingested(spark: SparkSession, bronze_path: str, bookmark_path: str) -> DataFrame:
+    """Bronze rows of committed bookmark runs only."""
+    runs = [d for d in files.list_dirs(spark, bookmark_path) if files.exists(spark, f"{bookmark_path}/{d}/_COMMITTED")
+            and files.exists(spark, f"{bronze_path}/ingest_run={d}")]
+    if not runs:
+        return read_bronze(spark, f"{bronze_path}/_none").limit(0)
+    schema = read_bronze(spark, bronze_path).schema.add("ingest_run", "string")
+    return spark.read.schema(schema).option("basePath", bronze_path).parquet(
+        *[f"{bronze_path}/ingest_run={d}" for d in runs])
 
 
 def discover(spark: SparkSession, landed: DataFrame) -> DataFrame:
@@ -240,3 +262,16 @@ def partition_overwrite_reprocess(spark: SparkSession, root: str) -> DataFrame:
     b = read_bronze(spark, out)
     return b.groupBy("source_system", F.make_date("year", "month", "day").alias("file_day")).agg(
         F.count("*").alias("rows"))
+
+
+def layered_partition_write(spark: SparkSession, root: str) -> DataFrame:
+    """card_money_in as a silver dataset by year/month/day of TransactionDate, read back with int parts."""
+    out = work_dir(spark, "layered")
+    card = read_table(spark, root, "card_money_in")
+    d = F.col("TransactionDate")
+    parts = card.withColumns({"year": F.year(d).cast("string"), "month": F.lpad(F.month(d).cast("string"), 2, "0"),
+                              "day": F.lpad(F.dayofmonth(d).cast("string"), 2, "0")})
+    write_layer(parts, out, "silver", ["year", "month", "day"])
+    schema = T.StructType(card.schema.fields + [T.StructField(c, T.IntegerType()) for c in ("year", "month", "day")])
+    back = spark.read.schema(schema).parquet(out)
+    return back.groupBy("year", "month", "day").agg(F.count("*").alias("rows"))
