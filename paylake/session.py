@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,23 @@ def freeze(df):
     """Materialise a frame reliably so later actions see exactly the same rows."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def bounded_listing(spark: SparkSession):
+    """Bound the tasks Spark launches to list many folders while a reader is created.
+
+    A read of a fact stored as hundreds of date folders, or of hourly stream
+    files, lists every folder; by default that listing job may use up to 10,000
+    tasks.  Two tasks per core lists the same folders with far less overhead.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, str(min(10000, max(16, 2 * spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
