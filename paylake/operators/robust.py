@@ -7,21 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylake.operators.quantiles import exact_quantile
+
 MAD_SCALE = 1.4826  # makes the MAD a consistent estimate of a normal standard deviation
 
 
 def robust_scores(df: DataFrame, by: Sequence[str], value: str, min_rows: int = 20) -> DataFrame:
-    """Add median, mad and score per group of ``by``; groups under ``min_rows`` are dropped.
+    """Add median, mad and score per group of ``by``; groups under ``min_rows`` non-NULL values are dropped.
 
-    Medians are exact (``percentile`` interpolates the two middle values).  Its
-    buffer holds one count per distinct value of a group and is combined map-side,
-    so a group's memory grows with its distinct values, not its rows.
+    Median and MAD are exact, computed by :func:`exact_quantile`, so a dominant
+    group is never gathered into one task.  ``df`` is read several times; pass a
+    narrow, frozen frame when it is expensive to compute.
     """
+    by = list(by)
     v = F.col(value).cast("double")
-    stats = df.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile(v, 0.5).alias("median")) \
+    stats = exact_quantile(df, by, value, 0.5, "median", count_as="_n") \
         .where(F.col("_n") >= min_rows).drop("_n")
-    dev = df.join(stats, list(by)).withColumn("_dev", F.abs(v - F.col("median")))
-    mad = dev.groupBy(*by).agg(F.percentile("_dev", 0.5).alias("mad"))
-    scored = dev.join(mad, list(by)).withColumn(
+    dev = df.join(stats, by).withColumn("_dev", F.abs(v - F.col("median")))
+    mad = exact_quantile(dev, by, "_dev", 0.5, "mad")
+    scored = dev.join(mad, by).withColumn(
         "score", F.when(F.col("mad") != 0, F.col("_dev") / (F.lit(MAD_SCALE) * F.col("mad"))))
     return scored.drop("_dev")

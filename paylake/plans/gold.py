@@ -19,7 +19,7 @@ from paylake.plans import money_in as M
 from paylake.schemas import DIM_DATE_SCHEMA
 from paylake.sources.fact_store import PartitionedSnapshots
 from paylake.sources.tables import read_table
-from paylake.session import work_dir
+from paylake.session import freeze, work_dir
 
 REVENUE_SCHEMA = "TransactionDate_SK int, CompanyCategory string, transactions bigint, revenue_usd decimal(28,4), fees decimal(28,4)"
 
@@ -300,7 +300,8 @@ def category_path_resolution(spark: SparkSession, root: str) -> DataFrame:
 def transaction_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
     """Transactions whose USD amount is far from their company-and-currency median."""
     from paylake.operators.robust import robust_scores
-    fact = _fact(spark, root).where(F.col("Amount_USD").isNotNull())
+    fact = freeze(_fact(spark, root).where(F.col("Amount_USD").isNotNull())
+                  .select("TransactionID", "CompanyID", "Currency", "Amount_USD"))
     scored = robust_scores(fact, ["CompanyID", "Currency"], "Amount_USD")
     return scored.where(F.col("score") > threshold).select(
         "TransactionID", "CompanyID", "Currency", "Amount_USD", "median", "mad", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.dates import hour_start, month_start, seconds_between
+from paylake.operators.quantiles import exact_quantile, join_groups
 from paylake.sources.tables import read_table
 
 
@@ -46,9 +47,10 @@ def _queries(runs: DataFrame) -> DataFrame:
 
 def latency_report(runs: DataFrame, sla_seconds: float = 30) -> DataFrame:
     """Exact interpolated p95 of query duration per workgroup and day."""
-    q = _queries(runs)
-    agg = q.groupBy("workgroup", F.to_date("started_at").alias("day")).agg(
-        F.count("*").alias("queries"), F.percentile("duration", 0.95).alias("p95"))
+    q = _queries(runs).withColumn("day", F.to_date("started_at"))
+    queries = q.groupBy("workgroup", "day").agg(F.count("*").alias("queries"))
+    p95 = exact_quantile(q, ["workgroup", "day"], "duration", 0.95, "p95")
+    agg = join_groups(queries, p95, ["workgroup", "day"], "left")
     return agg.withColumn("alert", F.col("p95") > F.lit(sla_seconds))
 
 

@@ -82,3 +82,27 @@ def test_robust_scores_exact_median_and_mad(spark):
     assert "s1" not in got
     assert abs(got["t4"].median - med) < 1e-9 and abs(got["t4"].mad - mad) < 1e-9
     assert abs(got["t4"].score - abs(100 - med) / (1.4826 * mad)) < 1e-9
+
+
+def test_exact_quantile_matches_spark_percentile(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from paylake.operators.quantiles import exact_quantile
+    rng = random.Random(7)
+    rows = [("hot", float(rng.choice([0, 5, 5, 5, 10, rng.randint(-50, 500)]))) for _ in range(3000)]
+    rows += [("wide", rng.uniform(-1e6, 1e6)) for _ in range(800)]
+    rows += [("one", 3.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("mixed", None), ("mixed", 2.5),
+             (None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in [0.0, 0.05, 0.5, 0.95, 1.0]:
+        want = {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", p).alias("q")).collect()
+                if r.q is not None}
+        for accuracy in [1, 20, 10000]:
+            got = {r.g: (r.q, r.n) for r in exact_quantile(df, ["g"], "v", p, "q", "n", accuracy).collect()}
+            assert set(got) == set(want)
+            for g, q in want.items():
+                assert abs(got[g][0] - q) <= 1e-9 * max(1.0, abs(q)), (p, accuracy, g)
+    counts = {r.g: r.n for r in exact_quantile(df, ["g"], "v", 0.5, "q", "n").collect()}
+    assert counts["hot"] == 3000 and counts["mixed"] == 1 and "nulls" not in counts
