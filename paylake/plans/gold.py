@@ -162,10 +162,16 @@ def star_revenue_query(spark: SparkSession, root: str, first: int = 20240201, la
         F.col("Date_SK").alias("TransactionDate_SK"), "Month")
     comp = _companies(spark, root).select("CompanyID", "Category_L1")
     cur = _currencies(spark, root).select(F.col("CurrencyCode").alias("Currency"), "Region")
-    joined = fact.join(cal, "TransactionDate_SK", "left").join(comp, "CompanyID", "left").join(cur, "Currency", "left")
+    # Sum per (day, company, currency) first: the dimension joins then see one row per
+    # combination instead of one per transaction, whatever a single company's share is.
+    daily = fact.groupBy("TransactionDate_SK", "CompanyID", "Currency").agg(
+        F.count("*").alias("_n"), F.sum("Amount_USD").alias("_usd"),
+        F.count_if(F.col("Amount_USD").isNull()).alias("_unconverted"))
+    joined = daily.join(cal, "TransactionDate_SK", "left").join(comp, "CompanyID", "left") \
+        .join(cur, "Currency", "left")
     return joined.groupBy("Month", "Category_L1", "Region").agg(
-        F.count("*").alias("transactions"), F.sum("Amount_USD").alias("revenue_usd"),
-        F.count_if(F.col("Amount_USD").isNull()).alias("unconverted"))
+        F.sum("_n").alias("transactions"), F.sum("_usd").cast("decimal(28,4)").alias("revenue_usd"),
+        F.sum("_unconverted").alias("unconverted"))
 
 
 def from_key(key: int) -> dt.date:
@@ -185,9 +191,12 @@ def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue over (month, level-1, level-2 category) with subtotals and a grand total."""
     fact = _fact(spark, root).withColumn("month", month_start(from_date_key("TransactionDate_SK")))
     comp = _companies(spark, root).select("CompanyID", "Category_L1", "Category_L2")
-    joined = fact.join(comp, "CompanyID", "left")
+    # One row per (month, company) before the join to companies, so the hot merchant is a single row.
+    monthly = fact.groupBy("month", "CompanyID").agg(F.count("*").alias("_n"), F.sum("Amount_USD").alias("_usd"))
+    joined = monthly.join(comp, "CompanyID", "left")
     rolled = joined.rollup("month", "Category_L1", "Category_L2").agg(
-        F.grouping_id().alias("_g"), F.count("*").alias("transactions"), F.sum("Amount_USD").alias("revenue_usd"))
+        F.grouping_id().alias("_g"), F.sum("_n").alias("transactions"),
+        F.sum("_usd").cast("decimal(28,4)").alias("revenue_usd"))
     level = (F.when(F.col("_g") == 0, "l2").when(F.col("_g") == 1, "l1").when(F.col("_g") == 3, "month")
              .otherwise("total"))
     return rolled.select(level.alias("level"), "month", "Category_L1", "Category_L2", "transactions", "revenue_usd")
