@@ -137,6 +137,17 @@ def _currencies(spark, root):
     return dim_currency(src.card, src.account, read_table(spark, root, "currency_codes"))
 
 
+def dim_date_query(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension over every day from the first to the last transaction day of either source."""
+    src = M.read_sources(spark, root)
+    days = src.card.select(F.to_date("TransactionDate").alias("d")) \
+        .unionByName(src.account.select(F.to_date("TransactionDate").alias("d")))
+    first, last = days.agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        return spark.createDataFrame([], DIM_DATE_SCHEMA)
+    return dim_date(spark, first, last)
+
+
 def dim_customer_query(spark: SparkSession, root: str) -> DataFrame:
     return dim_customer(read_table(spark, root, "customer_profiles"))
 

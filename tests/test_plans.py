@@ -31,3 +31,23 @@ def test_scan_reads_only_needed_columns(spark, small):
     src = M.read_sources(spark, small)
     text = plan_text(src.card.where(F.col("UpdateDate") > F.lit(dt.datetime(2024, 1, 1))).select("TransactionID"))
     assert "ReadSchema: struct<TransactionID:string,UpdateDate:timestamp_ntz>" in text
+
+
+def test_dim_date_spans_the_transaction_days(spark, small):
+    import pandas as pd
+
+    from paylake.plans import gold
+    stamps = pd.concat([pd.read_parquet(f"{small}/{t}.parquet", columns=["TransactionDate"])
+                        for t in ["card_money_in", "account_money_in"]])["TransactionDate"].dt.date
+    first, last = stamps.min(), stamps.max()
+    got = {r.Full_Date: r for r in gold.dim_date_query(spark, small).collect()}
+    assert len(got) == (last - first).days + 1
+    day = first
+    while day <= last:
+        r = got[day]
+        assert r.Date_SK == day.year * 10000 + day.month * 100 + day.day
+        assert (r.Year, r.Quarter, r.Month, r.Day_Of_Month) == (day.year, (day.month - 1) // 3 + 1, day.month, day.day)
+        assert r.Week_Of_Year == day.isocalendar()[1] and r.Day_Of_Week == day.isoweekday()
+        assert (r.Month_Name, r.Day_Name) == (day.strftime("%B"), day.strftime("%A"))
+        assert r.Is_Weekend == (day.isoweekday() >= 6) and r.Is_Holiday is False
+        day += dt.timedelta(days=1)
