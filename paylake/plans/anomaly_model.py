@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from paylake.functions.dates import from_date_key
 from paylake.operators.dedup import latest
 from paylake.plans import money_in as M
+from paylake.session import freeze
 from paylake.sources.tables import read_table
 
 FEATURES = ["log_amount", "is_refund", "fee_rate", "is_card", "weekday", "company_active", "company_age_days"]
@@ -41,7 +42,12 @@ def features(fact: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def fit_and_score(rows: DataFrame, k: int = 8, seed: int = 7, threshold: float = 3.0) -> DataFrame:
-    rows = rows.fillna(0.0, subset=FEATURES)
+    # A fixed layout (hash of the ID, sorted within each partition) makes the seeded
+    # k-means initialisation, which samples per partition, repeatable run to run.
+    # Frozen once: fitting, scoring and the per-cluster medians all read it.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = freeze(rows.fillna(0.0, subset=FEATURES).repartition(parts, "TransactionID")
+                  .sortWithinPartitions("TransactionID"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

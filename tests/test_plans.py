@@ -51,3 +51,27 @@ def test_dim_date_spans_the_transaction_days(spark, small):
         assert (r.Month_Name, r.Day_Name) == (day.strftime("%B"), day.strftime("%A"))
         assert r.Is_Weekend == (day.isoweekday() >= 6) and r.Is_Holiday is False
         day += dt.timedelta(days=1)
+
+
+def test_anomaly_model_flags_planted_outliers_and_repeats(spark):
+    import random
+
+    from paylake.plans.anomaly_model import FEATURES, fit_and_score
+    # made-up feature rows: two dense groups of ordinary transactions and a few planted extremes
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        base = 2.0 if i % 2 else 5.0
+        rows.append((f"T{i:05d}", "C1", None, *[base + rng.gauss(0, 0.1) for _ in FEATURES]))
+    planted = {f"X{i}" for i in range(6)}
+    for name in sorted(planted):
+        rows.append((name, "C2", None, *[40.0 + rng.gauss(0, 1) for _ in FEATURES]))
+    schema = "TransactionID string, CompanyID string, Amount_USD decimal(18,4), " + \
+        ", ".join(f"{f} double" for f in FEATURES)
+    df = spark.createDataFrame(rows, schema)
+    first = {r.TransactionID: (r.cluster, r.is_anomaly) for r in fit_and_score(df, k=2).collect()}
+    second = {r.TransactionID: (r.cluster, r.is_anomaly) for r in fit_and_score(df, k=2).collect()}
+    assert len(first) == len(rows) and first == second
+    flagged = {t for t, (_, a) in first.items() if a}
+    assert planted <= flagged
+    assert len(flagged - planted) <= 0.01 * len(rows)
