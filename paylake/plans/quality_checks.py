@@ -41,8 +41,9 @@ def quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "quarantine")
     flagged = quarantine_flags(spark, root)
     flagged.write.partitionBy("quarantined").parquet(out)
+    # partition values come back as text; the flag is restored as a boolean
     return spark.read.parquet(out).select("Transaction_Source", "TransactionID", "record", "failed_rules",
-                                          "quarantined")
+                                          F.col("quarantined").cast("boolean").alias("quarantined"))
 
 
 def dq_score_report(spark: SparkSession, root: str, threshold: float = 0.99) -> DataFrame:

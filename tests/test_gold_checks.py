@@ -53,3 +53,13 @@ def test_warehouse_publish_is_repeatable(spark, small):
     [row] = gold.gold_publish_warehouse(spark, small).collect()
     assert (row.table_name, row.file_rows, row.table_rows, row.identical) == ("fact_money_in", n, n, True)
     assert _bag(spark.table("fact_money_in")) == _bag(money_in.fact_money_in_full_load(spark, small))
+
+
+def test_quarantine_split_keeps_every_row_once(spark, small):
+    from paylake.plans import quality_checks
+    total = sum(len(pd.read_parquet(f"{small}/{t}.parquet", columns=["TransactionID"]))
+                for t in ["card_money_in", "account_money_in"])
+    rows = quality_checks.quarantine_split(spark, small).collect()
+    assert len(rows) == total
+    assert all(r.quarantined == (len(r.failed_rules) > 0) for r in rows)
+    assert any(r.quarantined for r in rows) and not all(r.quarantined for r in rows)
