@@ -85,7 +85,10 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5) -> D
     )
     return (
         counts.withColumn("base_failed", (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.length(text) * max_lost))
+        # The id is never negative.  It keeps a later filter on the verdict above this step: below it, Spark would write
+        # the rules into the filter and count the words anew for each place where they are used.
+        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_chars") <= F.length(text) * max_lost)
+                    & (F.monotonically_increasing_id() >= 0))
         .drop("_words", "_lines", "_windows", "_with_words", "_failing")
     )
 
