@@ -21,32 +21,20 @@ from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
 from paylake.llm.staging import documents, stage
-from paylake.llm.words import ranges, split_words, text_slices
+from paylake.llm.words import ODD, text_slices, word_shingles
 
 #: 24 bands of 4: two documents with a similarity of 0.8 miss each other in all bands once in 300,000 times.
 BANDS, ROWS = 24, 4
-ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "id long, n_shingles long, set_hash binary, bands array<long>, shingles array<long>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """For each text its distinct 64-bit shingle hashes, sorted.  A text of fewer words has one shingle, of them all."""
-    first, codes, vocabulary = split_words(pc.ascii_lower(texts))
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in vocabulary.to_pylist()] or [0], np.uint64)[codes]
-    lengths = np.diff(first)
-    windows = np.where(lengths >= words, lengths - words + 1, np.minimum(lengths, 1))
-    starts, ends = ranges(first[:-1], windows), np.repeat(first[1:], windows)
-    shingles = np.zeros(len(starts), np.uint64)
-    for i in range(words):
-        place = starts + i
-        word = np.where(place < ends, hashes[np.minimum(place, len(hashes) - 1)], np.uint64(0)) if len(hashes) else shingles
-        shingles = (shingles ^ word) * ODD
-        shingles ^= shingles >> np.uint64(32)
-    edges = np.concatenate([[0], np.cumsum(windows)])
-    return [np.unique(shingles[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-
-
-def _permuted(x: np.ndarray) -> np.ndarray:
+    """For each text its distinct 64-bit shingle hashes, sorted.  A-Z count as a-z."""
+    first, shingles = word_shingles(pc.ascii_lower(texts), words)
+    return [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
+
+
+def permuted(x: np.ndarray) -> np.ndarray:
     """A fixed permutation of the 32-bit numbers: each step can be undone."""
     x = x ^ x >> np.uint32(16)
     x *= np.uint32(0x85EBCA6B)
@@ -59,8 +47,8 @@ def _permuted(x: np.ndarray) -> np.ndarray:
 def circulant_minhash(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """One signature for each set, none of which is empty."""
     starts = np.cumsum([0, *map(len, sets)])[:-1]
-    scattered = _permuted(np.concatenate(sets).astype(np.uint32)) * np.uint32(0x2C1B3C6D) + np.uint32(0x297A2D39)
-    return np.stack([np.minimum.reduceat(_permuted(scattered - np.uint32(k)), starts) for k in range(coordinates)], axis=1)
+    scattered = permuted(np.concatenate(sets).astype(np.uint32)) * np.uint32(0x2C1B3C6D) + np.uint32(0x297A2D39)
+    return np.stack([np.minimum.reduceat(permuted(scattered - np.uint32(k)), starts) for k in range(coordinates)], axis=1)
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:

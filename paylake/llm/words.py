@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -44,3 +47,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start, start + 1, ...`` of each range, one range after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def word_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first, hashes): text i has the hashed ``words``-word shingles ``hashes[first[i]:first[i + 1]]``, in its order.
+
+    A text of fewer words has one shingle, of them all.
+    """
+    first, codes, vocabulary = split_words(texts)
+    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in vocabulary.to_pylist()] or [0], np.uint64)[codes]
+    lengths = np.diff(first)
+    windows = np.where(lengths >= words, lengths - words + 1, np.minimum(lengths, 1))
+    starts, ends = ranges(first[:-1], windows), np.repeat(first[1:], windows)
+    shingles = np.zeros(len(starts), np.uint64)
+    for place in (starts + i for i in range(words if len(starts) else 0)):
+        word = np.where(place < ends, hashes[np.minimum(place, len(hashes) - 1)], np.uint64(0))
+        shingles = (shingles ^ word) * ODD
+        shingles ^= shingles >> np.uint64(32)
+    return np.concatenate([[0], np.cumsum(windows)]), shingles
