@@ -25,7 +25,6 @@ from paylake.llm.words import ODD, text_slices, word_shingles
 
 #: 24 bands of 4: two documents with a similarity of 0.8 miss each other in all bands once in 300,000 times.
 BANDS, ROWS = 24, 4
-SETS = "id long, n_shingles long, set_hash binary, bands array<long>, shingles array<long>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -66,19 +65,23 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *[a.view(np.int64) for a in arrays]]))
 
 
-def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
+def sketch(docs: DataFrame, key: str, text: str, words: int, column: str) -> DataFrame:
+    """Size and hash of each row's set, and as ``column`` either its ``bands`` or its ``shingles``."""
+
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
             sets = shingle_sets(batch.column(text), words)
-            filled = [s for s in sets if len(s)]
-            keys = iter(band_keys(circulant_minhash(filled, BANDS * ROWS)) if filled else [])
+            detail = sets
+            if column == "bands":
+                filled = [s for s in sets if len(s)]
+                keys = iter(band_keys(circulant_minhash(filled, BANDS * ROWS)) if filled else [])
+                detail = [next(keys) if len(s) else s for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column(key).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                _lists([next(keys) if len(s) else np.zeros(0, np.int64) for s in sets]), _lists(sets),
-            ], ["id", "n_shingles", "set_hash", "bands", "shingles"])
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()), _lists(detail),
+            ], ["id", "n_shingles", "set_hash", column])
 
-    return docs.select(key, text).mapInArrow(sketched, SETS)
+    return docs.select(key, text).mapInArrow(sketched, f"id long, n_shingles long, set_hash binary, {column} array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -102,7 +105,7 @@ def near_duplicates(
     as a-z.  A NULL or blank text has no shingles and no links.  A row without a key joins no component: it is kept and
     has no ``component_id``.  Rows with the same key are one document, and are kept or not together.
     """
-    sets = stage(sketch(docs, key, text, words), "shingle-sets")
+    sets = stage(sketch(docs, key, text, words, "bands"), "sketches")
     # equal sets are one node from here on, however many documents have them
     nodes = stage(
         sets.where("id IS NOT NULL AND n_shingles > 0").groupBy("set_hash")
@@ -116,9 +119,11 @@ def near_duplicates(
         members.join(weights, "set_hash").groupBy("bucket")
         .agg(F.max(F.struct("weight", "set_hash", "n")).alias("hub"))
         .select("bucket", F.col("hub.set_hash").alias("hub"), F.col("hub.n").alias("hub_n")), "hubs")
+    # whole sets are ten times as large as sketches, and are made only for documents that share a bucket
+    sharing = nodes.join(members.select("set_hash").distinct(), "set_hash").select("least_id").distinct()
+    texts = docs.select(key, text).join(sharing, F.col(key) == F.col("least_id"), "left_semi")
     candidates = stage(
-        sets.join(members.select("set_hash").distinct(), "set_hash").groupBy("set_hash")
-        .agg(F.first("shingles").alias("shingles")), "candidate-sets")
+        sketch(texts, key, text, words, "shingles").groupBy("set_hash").agg(F.first("shingles").alias("shingles")), "whole-sets")
 
     def alike(n: str, m: str) -> str:
         return f"least({n}, {m}) * 100 >= greatest({n}, {m}) * {percent}"
