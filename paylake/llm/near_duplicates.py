@@ -4,8 +4,8 @@ A document's set holds the hashes of its word shingles.  One permutation scatter
 a second one, shifted in a circle by k, gives signature coordinate k (Li and Li, 2021), so that two permutations replace
 hundreds.  Documents that agree in a band of coordinates share a bucket, and links are confirmed on whole sets.
 
-No bucket is expanded into all its pairs.  Its members are first compared with one of them, the hub, and only those
-that don't end up in the hub's component are compared with the rest.
+No bucket is expanded into all its pairs.  Its members are first compared with one of them, the hub.  Of those that don't
+end up in the hub's component, only the ones that share enough with any other set are compared with the rest.
 """
 
 from __future__ import annotations
@@ -136,11 +136,23 @@ def near_duplicates(
         "bucket", "set_hash", "n", F.coalesce("root", "set_hash").alias("root"))
     hub_roots = hubs.join(roots.withColumnRenamed("node", "hub"), "hub", "left").select(
         "bucket", "hub", F.coalesce("root", "hub").alias("hub_root"))
-    placed = rooted.join(hub_roots, "bucket").where("set_hash <> hub").withColumn("outside", F.expr("root <> hub_root"))
-    outside = placed.where("outside").select(
-        "bucket", F.col("set_hash").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    rest = outside.join(placed, "bucket").where(
-        f"root <> a_root AND (NOT outside OR a < set_hash) AND {alike('n', 'a_n')}").select("a", F.col("set_hash").alias("b"))
+    placed = stage(
+        rooted.join(hub_roots, "bucket").where("set_hash <> hub").withColumn("outside", F.expr("root <> hub_root")), "placed")
+    unsettled = placed.join(placed.where("outside").select("bucket").distinct(), "bucket", "left_semi")
+    # A shingle that no other set here has can't be shared.  Most outsiders are copies with so many changes of their own
+    # that what is left can't reach the similarity with anything, and they need no partner to show it.
+    own = (
+        unsettled.select("set_hash").distinct().join(candidates, "set_hash")
+        .select("set_hash", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_hash").alias("set_hash")).where("sets = 1")
+        .groupBy("set_hash").agg(F.count("*").alias("own")))
+    unsettled = unsettled.join(own, "set_hash", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).where(
+        f"common * 100 >= n * {percent}")
+    outside = unsettled.where("outside").select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("set_hash", "n", "root", "common")])
+    rest = outside.join(unsettled, "bucket").where(
+        f"root <> a_root AND (NOT outside OR a_set_hash < set_hash)"
+        f" AND least(common, a_common) * {100 + percent} >= (n + a_n) * {percent}"
+    ).select(F.col("a_set_hash").alias("a"), F.col("set_hash").alias("b"))
     more = stage(_confirmed(rest, candidates, percent), "late-links")
     if not more.isEmpty():
         roots = connected_components(more.union(roots.select("node", "root")))
