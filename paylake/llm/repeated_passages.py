@@ -2,7 +2,7 @@
 
 A passage is a window of ``length`` bytes.  The least hash among a window's short substrings is its anchor.  It depends
 on the window's content alone, so equal windows have equal anchors and meet in the anchor's bucket.  Neighbouring windows
-with one anchor form a run, and only runs are shuffled, about one for each 85 bytes of text:
+with one anchor form a run, and only runs are shuffled, about one for each 60 bytes of text:
 
 1. anchors that occur once are dropped, with all the windows that they stand for;
 2. runs with equal text repeat as a whole;
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from paylake.llm.staging import documents, stage
 from paylake.llm.words import ranges, text_slices
 
-ANCHOR = 32  # bytes of the substrings that windows are grouped by
+ANCHOR = 80  # bytes of the substrings that windows are grouped by; lines that many pages share are mostly shorter
 BASE = 0x9E3779B97F4A7C15
 RUNS = "id long, start long, windows int, anchor long, run long"
 
