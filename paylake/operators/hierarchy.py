@@ -14,15 +14,14 @@ from paylake.session import freeze
 
 
 def resolve_paths(nodes: DataFrame, key: str = "CategoryCode", parent: str = "ParentCode",
-                  name: str = "CategoryName", sep: str = " > ", max_rounds: int = 64) -> DataFrame:
+                  name: str = "CategoryName", sep: str = " > ") -> DataFrame:
     links = nodes.select(F.col(key).alias("_k"), F.col(parent).alias("_p"), F.col(name).alias("_n"))
     state = links.select(
         F.col("_k").alias(key), F.array("_n").alias("_names"), F.array("_k").alias("_seen"),
         F.col("_p").alias("_next"), F.col("_k").alias("_top"), F.lit(None).cast("boolean").alias("_broken"))
     finished = state.where(F.col("_next").isNull()).withColumn("_broken", F.lit(False))
     open_ = state.where(F.col("_next").isNotNull())
-    rounds = 0
-    while rounds < max_rounds:
+    while True:  # every chain ends, at the latest where it repeats
         open_ = freeze(open_)
         if open_.isEmpty():
             break
@@ -37,11 +36,8 @@ def resolve_paths(nodes: DataFrame, key: str = "CategoryCode", parent: str = "Pa
             "_broken", F.coalesce("_broken", F.lit(False)))
         finished = finished.unionByName(done)
         open_ = moved.where(F.col("_broken").isNull() & F.col("_next").isNotNull())
-        rounds += 1
-    leftover = open_.withColumn("_broken", F.lit(True))
-    allrows = finished.unionByName(leftover)
     ok = ~F.col("_broken")
-    return allrows.select(
+    return finished.select(
         key, F.when(ok, F.array_join("_names", sep)).alias("path"),
         F.when(ok, F.size("_names")).cast("int").alias("depth"), F.when(ok, F.col("_top")).alias("root_code"),
         F.col("_broken").alias("broken"))

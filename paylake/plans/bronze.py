@@ -40,7 +40,7 @@ def bronze_split(landed: DataFrame, now: dt.datetime | str) -> tuple[DataFrame,
     csv = L.csv_rows(lines)
     js = L.json_rows(lines)
     csv_ok = F.col("field_count") == F.col("header_count")
-    json_cols = {c: F.lit(None).cast("string") for c in L.CSV_COLUMNS}
+    json_cols = {c: F.lit(None).cast("string") for c in L.CSV_COLUMNS if c not in js.columns}
     rows = csv.where(csv_ok).select("file_name", "source_system", "line_number", *L.CSV_COLUMNS,
                                     F.lit(None).cast("string").alias("TransactionMethod"),
                                     F.lit(None).cast("string").alias("In_fee")) \

@@ -259,10 +259,11 @@ def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
 def gold_publish(spark: SparkSession, fact: DataFrame, gold_root: str, table: str) -> DataFrame:
     """Write gold files, load them into a catalog table (replacing it), and reconcile the two."""
     path = f"{gold_root}/fact_money_in"
+    stored = f"{spark.catalog.currentDatabase()}.{table}"  # a temporary view may have the bare name
     fact.write.mode("overwrite").option("compression", "zstd").parquet(path)
     files = spark.read.parquet(path)
-    files.write.mode("overwrite").option("path", f"{gold_root}/serving/{table}").saveAsTable(table)
-    served = spark.table(table)
+    files.write.mode("overwrite").option("path", f"{gold_root}/serving/{table}").saveAsTable(stored)
+    served = spark.table(stored)
     n_files, n_table = files.count(), served.count()
     same = n_files == n_table and files.exceptAll(served).isEmpty() and served.exceptAll(files).isEmpty()
     return spark.createDataFrame([(table, n_files, n_table, same)],
@@ -271,9 +272,7 @@ def gold_publish(spark: SparkSession, fact: DataFrame, gold_root: str, table: st
 
 def gold_publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
     gold = work_dir(spark, "gold")
-    fact = _fact(spark, root)
-    gold_publish(spark, fact, gold, "fact_money_in")
-    return gold_publish(spark, fact, gold, "fact_money_in")
+    return gold_publish(spark, _fact(spark, root), gold, "fact_money_in")
 
 
 def register_views(spark: SparkSession, paths: dict[str, str]) -> None:

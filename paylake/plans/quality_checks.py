@@ -27,12 +27,17 @@ def source_rules(companies: DataFrame) -> list[Q.Rule]:
     ]
 
 
+#: A quarantined record keeps its NULL columns and its microseconds.
+RECORD_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def quarantine_flags(spark: SparkSession, root: str) -> DataFrame:
     rows = M.conformed_sources(spark, root)
     companies = read_table(spark, root, "companies", ["CompanyID"])
     cols = rows.columns
     flagged = Q.with_failed_rules(rows, source_rules(companies))
-    return flagged.withColumns({"record": F.to_json(F.struct(*[F.col(c) for c in cols])),
+    return flagged.withColumns({"record": F.to_json(F.struct(*[F.col(c) for c in cols]), RECORD_JSON),
                                 "quarantined": F.size("failed_rules") > 0})
 
 

@@ -58,12 +58,14 @@ def gold_from_silver(spark: SparkSession, silver_money_in: DataFrame, silver_det
                     base.where(F.col("source_system") == "account").drop("source_system"),
                     silver_details, read_table(spark, root, "currency_rates"))
     fact = M.build_fact(src, batch_id, now).fact
+    days = base.agg(F.min("TransactionDate").cast("date"), F.max("TransactionDate").cast("date")).first()
+    first, last = days if days[0] else ("1970-01-02", "1970-01-01")  # no rows, no days
     return {
         "fact_money_in": fact,
         "dim_customer": G.dim_customer(read_table(spark, root, "customer_profiles")),
         "dim_company": G.dim_company(read_table(spark, root, "companies"), read_table(spark, root, "company_categories")),
         "dim_currency": G.dim_currency(src.card, src.account, read_table(spark, root, "currency_codes")),
-        "dim_date": G.dim_date(spark, "2023-12-01", "2024-12-31"),
+        "dim_date": G.dim_date(spark, first, last),
     }
 
 
