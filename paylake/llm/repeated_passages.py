@@ -97,13 +97,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             data, first = text_bytes(batch.column("text"))
             lists = batch.column("runs")
             row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            start, count, anchor, copies = (lists.flatten().field(i).to_numpy() for i in range(4))
+            start, count = (lists.flatten().field(i).to_numpy() for i in range(2))
+            single = lists.flatten().field(2)
             own = np.repeat(np.arange(len(row)), count)
             places = ranges(start, count)
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row[own])), pa.array(places), pa.array(anchor[own]),
-                pa.array(Substrings(data)(places + first[row[own]], length).view(np.int64)), pa.array(copies[own]),
-            ], ["id", "start", "anchor", "window", "copies"])
+                batch.column("id").take(pa.array(row[own])), pa.array(places),
+                pa.array(Substrings(data)(places + first[row[own]], length).view(np.int64)), single.take(pa.array(own)),
+            ], ["id", "start", "window", "single"])
 
     runs = stage(docs.mapInArrow(find_runs, RUNS), "runs")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("found")).where("found > 1")
@@ -115,11 +116,11 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     several = texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1").select("anchor")
     opened = texts.join(several, "anchor").groupBy("at.id").agg(
-        F.collect_list(F.struct("at.start", F.col("at.windows").cast("long"), "anchor", "copies")).alias("runs"))
+        F.collect_list(F.struct("at.start", F.col("at.windows").cast("long"), F.col("copies") == 1)).alias("runs"))
     windows = stage(
-        docs.join(opened, "id").mapInArrow(open_runs, "id long, start long, anchor long, window long, copies long"), "windows")
-    again = windows.groupBy("anchor", "window").agg(F.count("*").alias("found")).where("found > 1").select("anchor", "window")
-    single = windows.where("copies = 1").join(again, ["anchor", "window"]).select(
+        docs.join(opened, "id").mapInArrow(open_runs, "id long, start long, window long, single boolean"), "windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("found")).where("found > 1").select("window")
+    single = windows.where("single").join(again, "window").select(
         "id", "start", (F.col("start") + length).alias("stop"))
     return whole.union(single)
 
