@@ -5,7 +5,8 @@ a second one, shifted in a circle by k, gives signature coordinate k (Li and Li,
 hundreds.  Documents that agree in a band of coordinates share a bucket, and links are confirmed on whole sets.
 
 No bucket is expanded into all its pairs.  Its members are first compared with one of them, the hub.  Of those that don't
-end up in the hub's component, only the ones that share enough with any other set are compared with the rest.
+end up in the hub's component, only the ones that can share enough with another member are compared with it: inside the
+hub's set a pair shares no more than either shares with the hub, and outside it no more than either shares with any set.
 """
 
 from __future__ import annotations
@@ -84,14 +85,14 @@ def sketch(docs: DataFrame, key: str, text: str, words: int, column: str) -> Dat
     return docs.select(key, text).mapInArrow(sketched, f"id long, n_shingles long, set_hash binary, {column} array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose whole sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair a, b the number of ``shared`` shingles, and the ``total`` of both sizes."""
     a = sets.select(F.col("set_hash").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("set_hash").alias("b"), F.col("shingles").alias("of_b"))
     return (
         pairs.distinct().join(a, "a").join(b, "b")
-        .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-        .where(F.col("shared") * 100 >= (F.size("of_a") + F.size("of_b") - F.col("shared")) * percent).select("a", "b")
+        .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"),
+                (F.size("of_a") + F.size("of_b")).alias("total"))
     )
 
 
@@ -125,12 +126,14 @@ def near_duplicates(
     candidates = stage(
         sketch(texts, key, text, words, "shingles").groupBy("set_hash").agg(F.first("shingles").alias("shingles")), "whole-sets")
 
+    similar = f"shared * 100 >= (total - shared) * {percent}"
+
     def alike(n: str, m: str) -> str:
         return f"least({n}, {m}) * 100 >= greatest({n}, {m}) * {percent}"
 
     to_hub = members.join(hubs, "bucket").where(f"set_hash <> hub AND {alike('n', 'hub_n')}")
-    links = _confirmed(to_hub.select(F.col("set_hash").alias("a"), F.col("hub").alias("b")), candidates, percent)
-    roots = connected_components(links)
+    with_hub = stage(_overlaps(to_hub.select(F.col("set_hash").alias("a"), F.col("hub").alias("b")), candidates), "hub-overlaps")
+    roots = connected_components(with_hub.where(similar).select("a", "b"))
 
     rooted = members.join(roots.withColumnRenamed("node", "set_hash"), "set_hash", "left").select(
         "bucket", "set_hash", "n", F.coalesce("root", "set_hash").alias("root"))
@@ -142,18 +145,28 @@ def near_duplicates(
     # A shingle that no other set here has can't be shared.  Most outsiders are copies with so many changes of their own
     # that what is left can't reach the similarity with anything, and they need no partner to show it.
     own = (
-        unsettled.select("set_hash").distinct().join(candidates, "set_hash")
+        unsettled.select("set_hash").union(unsettled.select("hub")).distinct().join(candidates, "set_hash")
         .select("set_hash", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_hash").alias("set_hash")).where("sets = 1")
         .groupBy("set_hash").agg(F.count("*").alias("own")))
-    unsettled = unsettled.join(own, "set_hash", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).where(
-        f"common * 100 >= n * {percent}")
-    outside = unsettled.where("outside").select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("set_hash", "n", "root", "common")])
+    unsettled = (
+        unsettled.join(own, "set_hash", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+        .where(f"common * 100 >= n * {percent}")
+        .join(with_hub.select(F.col("a").alias("set_hash"), F.col("b").alias("hub"), "shared"), ["set_hash", "hub"], "left")
+        # sets of too different a size were not compared with the hub, and may share anything with it
+        .withColumn("in_hub", F.coalesce("shared", "common"))
+        .withColumn("beyond", F.coalesce(F.col("common") - F.col("shared"), "common"))
+        .join(nodes.select("set_hash", "bands"), "set_hash")
+        .select("bucket", "set_hash", "n", "root", "outside", "in_hub", "beyond", "bands"))
+    outside = unsettled.where("outside")
+    outside = outside.select("bucket", *[F.col(c).alias(f"a_{c}") for c in outside.columns if c not in ("bucket", "outside")])
+    # two sets that share several buckets meet in the first one only
     rest = outside.join(unsettled, "bucket").where(
         f"root <> a_root AND (NOT outside OR a_set_hash < set_hash)"
-        f" AND least(common, a_common) * {100 + percent} >= (n + a_n) * {percent}"
+        f" AND (least(in_hub, a_in_hub) + least(beyond, a_beyond)) * {100 + percent} >= (n + a_n) * {percent}"
+        f" AND array_min(array_intersect(bands, a_bands)) = bucket"
     ).select(F.col("a_set_hash").alias("a"), F.col("set_hash").alias("b"))
-    more = stage(_confirmed(rest, candidates, percent), "late-links")
+    more = stage(_overlaps(rest, candidates).where(similar).select("a", "b"), "late-links")
     if not more.isEmpty():
         roots = connected_components(more.union(roots.select("node", "root")))
 
