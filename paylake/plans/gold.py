@@ -125,7 +125,8 @@ def refresh_daily_revenue(spark: SparkSession, fact: DataFrame, root: str, days:
 
 # BI queries ------------------------------------------------------------------
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return M.fact_money_in_full_load(spark, root)
+    """The fact's rows without keys: aggregates don't pay for numbering them."""
+    return M.accepted_rows(M.read_sources(spark, root))
 
 
 def _companies(spark, root):
@@ -272,7 +273,7 @@ def gold_publish(spark: SparkSession, fact: DataFrame, gold_root: str, table: st
 
 def gold_publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
     gold = work_dir(spark, "gold")
-    return gold_publish(spark, _fact(spark, root), gold, "fact_money_in")
+    return gold_publish(spark, M.fact_money_in_full_load(spark, root), gold, "fact_money_in")
 
 
 def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
@@ -284,7 +285,7 @@ def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
 def adhoc_sql_views(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "views")
     frames = {
-        "fact_money_in": _fact(spark, root),
+        "fact_money_in": M.fact_money_in_full_load(spark, root),
         "dim_company": _companies(spark, root),
         "dim_customer": dim_customer(read_table(spark, root, "customer_profiles")),
     }
@@ -297,8 +298,11 @@ def adhoc_sql_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clustered_write(df: DataFrame, table: str, path: str, by: str, sort_by: list[str], buckets: int) -> DataFrame:
-    """Bucket rows by ``by`` so each key's rows share a bucket, sorted within files."""
-    (df.write.mode("overwrite").bucketBy(buckets, by).sortBy(*sort_by)
+    """Bucket rows by ``by`` so each key's rows share a bucket, sorted within files.
+
+    Rows are first dealt by the same hash as the buckets, so that one task writes each bucket as one file.
+    """
+    (df.repartition(buckets, by).write.mode("overwrite").bucketBy(buckets, by).sortBy(*sort_by)
         .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 
@@ -307,7 +311,7 @@ def clustered_fact_write(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "clustered-fact")
     name = "fact_money_in_clustered_" + path.rsplit("-", 1)[-1]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return clustered_write(_fact(spark, root), name, path, "CustomerID",
+    return clustered_write(M.fact_money_in_full_load(spark, root), name, path, "CustomerID",
                            ["TransactionDate_SK", "Transaction_Source"], buckets)
 
 

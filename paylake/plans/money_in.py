@@ -140,6 +140,20 @@ def orphan_details(details_latest: DataFrame, base_ids: DataFrame) -> DataFrame:
     return details_latest.join(base_ids, "TransactionID", "left_anti")
 
 
+def checked_rows(src: Sources) -> DataFrame:
+    """Fact-shaped rows of whole source tables with ``failed_rules``, before keys are assigned."""
+    base = latest_base(union_sources({"CARD": src.card, "ACCOUNT": src.account}))
+    return transform(base, latest_details(src.details), src.rates)
+
+
+def accepted_rows(src: Sources) -> DataFrame:
+    """The fact without surrogate keys and audit columns, for queries that need neither.
+
+    Nothing is written on the way.  The constraints still read every source column.
+    """
+    return checked_rows(src).where(F.size("failed_rules") == 0).drop("failed_rules")
+
+
 def build_fact(src: Sources, batch_id: str = "b1", now: dt.datetime | str = "2025-01-01 00:00:00") -> FactLoad:
     """First (full) load of the fact from whole source tables."""
     base = latest_base(union_sources({"CARD": src.card, "ACCOUNT": src.account}))
@@ -189,11 +203,14 @@ def convert_to_usd_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    return build_fact(read_sources(spark, root)).rejected.select("TransactionID", "Transaction_Source", "failed_rules")
+    return checked_rows(read_sources(spark, root)).where(F.size("failed_rules") > 0).select(
+        "TransactionID", "Transaction_Source", "failed_rules")
 
 
 def pending_orphan_details(spark: SparkSession, root: str) -> DataFrame:
-    return build_fact(read_sources(spark, root)).pending.select(
+    src = read_sources(spark, root)
+    base = latest_base(union_sources({"CARD": src.card, "ACCOUNT": src.account}))
+    return orphan_details(latest_details(src.details), base.select("TransactionID")).select(
         "TransactionID", "TransactionMethod", "In_fee", "UpdateDate")
 
 

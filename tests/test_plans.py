@@ -75,3 +75,16 @@ def test_anomaly_model_flags_planted_outliers_and_repeats(spark):
     flagged = {t for t, (_, a) in first.items() if a}
     assert planted <= flagged
     assert len(flagged - planted) <= 0.01 * len(rows)
+
+
+def test_revenue_comes_straight_from_the_files(spark, small):
+    from paylake.plans import gold
+    text = plan_text(gold.daily_revenue_by_category(spark, small))
+    assert "ExistingRDD" not in text and "FileScan parquet" in text
+
+
+def test_each_bucket_is_one_file(spark, tmp_path):
+    from paylake.plans.gold import clustered_write
+    rows = spark.range(400).selectExpr("id % 40 AS customer", "id AS day").repartition(7)
+    clustered_write(rows, "clustered_rows", str(tmp_path / "rows"), "customer", ["day"], 4)
+    assert len(list((tmp_path / "rows").glob("*.parquet"))) == 4
