@@ -10,15 +10,22 @@ from paylake.session import freeze
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the in-partition row number here
 
 
-def assign_keys(df: DataFrame, order_by: str, key: str, after: int = 0) -> DataFrame:
+#: So many rows sort quickly in one task.
+ONE_TASK_ROWS = 500_000
+
+
+def assign_keys(df: DataFrame, order_by: str, key: str, after: int = 0, rows: int | None = None) -> DataFrame:
     """Number rows by ``order_by`` (unique) from ``after + 1`` upwards.
 
     Rows are range-partitioned and sorted on ``order_by``; the documented layout of
     ``monotonically_increasing_id`` gives each row its partition and position.  The
     numbered frame is frozen so the range boundaries cannot change between the count
     of each partition and the final numbering; only one small count per partition
-    reaches the driver.
+    reaches the driver.  If ``rows`` says that ``df`` is small, one task numbers it and
+    nothing is frozen.
     """
+    if rows is not None and rows <= ONE_TASK_ROWS:
+        return df.repartition(1).sortWithinPartitions(order_by).withColumn(key, F.monotonically_increasing_id() + 1 + after)
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (

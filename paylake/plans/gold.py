@@ -97,9 +97,8 @@ def write_daily_revenue(revenue: DataFrame, root: str) -> None:
     """Store the aggregate as date partitions published through a manifest."""
     store = PartitionedSnapshots(revenue.sparkSession, root, schema=_revenue_schema(revenue.sparkSession),
                                  data="revenue")
-    run_dir, _ = store.begin()
-    store.write_partitions(run_dir, None, revenue, [])
-    store.commit(run_dir)
+    run_dir = store.begin(None)
+    store.commit(run_dir, store.write_partitions(run_dir, None, revenue, []))
 
 
 def _revenue_schema(spark: SparkSession):
@@ -115,11 +114,10 @@ def refresh_daily_revenue(spark: SparkSession, fact: DataFrame, root: str, days:
     """Recompute only ``days`` from the fact and replace those partitions; emptied days drop out."""
     store = PartitionedSnapshots(spark, root, schema=_revenue_schema(spark), data="revenue")
     state = store.current()
-    run_dir, _ = store.begin()
+    run_dir = store.begin(state)
     fresh = daily_revenue(fact.where(F.col("TransactionDate_SK").isin(days))) if days else \
         spark.createDataFrame([], REVENUE_SCHEMA)
-    store.write_partitions(run_dir, state, fresh, days)
-    store.commit(run_dir)
+    store.commit(run_dir, store.write_partitions(run_dir, state, fresh, days))
     return read_daily_revenue(spark, root)
 
 
