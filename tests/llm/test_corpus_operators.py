@@ -66,6 +66,23 @@ def test_site_boilerplate(docs, empty):
     assert site_lines.drop_site_boilerplate(empty).count() == 0
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    def page():
+        return [prose(15) for _ in range(8)]
+
+    copied, edited = page(), page()
+    rows = [("exact", "\n".join(copied))] * 100
+    for i in range(100):
+        lines = list(edited)
+        lines[i % 8] = lines[i % 8].replace(" ", f" new{i} ", 1)
+        rows.append(("near", "\n".join(lines)))
+    rows += [("other", "\n".join([*page(), "The same footer."])) for _ in range(100)]
+    table = spark.createDataFrame([(i, kind, text, "site") for i, (kind, text) in enumerate(rows)], "doc_id long, kind string, text string, source string")
+    small = spark.createDataFrame([(i, "exact", rows[0][1], "small") for i in range(300, 305)], table.schema)
+    got = site_lines.drop_site_boilerplate(table.union(small)).groupBy("kind", "lines_removed").count().collect()
+    assert {tuple(r) for r in got} == {("exact", 0, 105), ("near", 0, 100), ("other", 1, 100)}
+
+
 def test_quality_counts_and_verdict(docs, empty, rows):
     got = {r.doc_id: r for r in line_quality.clean_lines(docs).collect()}
     for doc, text, *_ in rows:
