@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -54,25 +55,57 @@ def fit_tokens(
     Each round scales the cells to one dimension's targets after the other, and no cell gives more than it has.  It ends
     when nothing moves any more.  Targets that the cells can't meet are met as far as their tokens go.
     """
-    taken = cells["tokens"] * (amount / cells["tokens"].sum())
+    most = cells["tokens"].to_numpy()
+    groups = [(target.index.get_indexer(cells[dimension]), target.to_numpy()) for dimension, target in targets.items()]
+    taken = most * (amount / most.sum())
     for _ in range(rounds):
         before = taken
-        for dimension, target in targets.items():
-            now = taken.groupby(cells[dimension], dropna=False).transform("sum")
-            taken = (taken * cells[dimension].map(target) * amount / now).fillna(0).clip(upper=cells["tokens"])
-        if (taken - before).abs().max() < tolerance * amount:
+        for group, target in groups:
+            now = np.bincount(group, taken, len(target))
+            factor = np.divide(target * amount, now, out=np.zeros(len(target)), where=now > 0)
+            taken = np.minimum(taken * factor[group], most)
+        if np.abs(taken - before).max() < tolerance * amount:
             break
-    return taken
+    return pd.Series(taken, cells.index)
+
+
+def missed_share(cells: pd.DataFrame, targets: dict[str, pd.Series], taken: pd.Series) -> float:
+    """The share of the tokens taken that lies in other groups than the targets say, in the worst dimension."""
+    return max(
+        (taken.groupby(cells[d]).sum() / taken.sum()).sub(target, fill_value=0).abs().sum() / 2 for d, target in targets.items())
+
+
+def largest_fit(cells: pd.DataFrame, targets: dict[str, pd.Series], slack: float = 0.01) -> pd.Series:
+    """The tokens to take from each cell, as many in all as the targets allow.
+
+    More can be taken until scarce groups run out and others have to stand in for them.  That may happen to ``slack`` of
+    the tokens, so that a group of a few documents doesn't decide how much of all others is kept.  Targets that no
+    amount can meet, as when two dimensions contradict each other, are missed by that much more.
+    """
+    total = cells["tokens"].sum()
+    best = fit_tokens(cells, targets, total * 1e-6)
+    allowed = missed_share(cells, targets, best) + slack
+    least, most, share = 0.0, 1.0, 1.0
+    while most - least > 1e-6:
+        taken = fit_tokens(cells, targets, share * total)
+        if missed_share(cells, targets, taken) <= allowed:
+            least, best = share, taken
+        else:
+            most = share
+        share = (least + most) / 2
+    return best
 
 
 def mix_to_targets(
     docs: DataFrame, targets: dict[str, dict] | None = None, power: float = 0.7, dimensions: tuple[str, ...] = DIMENSIONS,
-    share: float = 0.5, key: str = "doc_id", seed: int = 7, most_cells: int = 1_000_000,
+    share: float | None = None, key: str = "doc_id", seed: int = 7, most_cells: int = 1_000_000,
 ) -> DataFrame:
     """``docs`` with ``probability`` and ``kept``: kept rows have the target token shares in each dimension.
 
     ``docs`` has the column ``tokens`` and a column for each dimension.  A dimension without ``targets`` gets its own
-    shares raised to ``power``.  About ``share`` of all tokens are kept, and no row is taken twice.  The draw depends only on the key and ``seed``, so a rerun keeps the same rows, and rows with one key are drawn together.
+    shares raised to ``power``.  As many tokens are kept as the targets allow, or about ``share`` of them all if it is
+    given, and no row is taken twice.  The draw depends only on the key and ``seed``, so a rerun keeps the same rows, and
+    rows with one key are drawn together.
     NULL is a value like any other.  Rows without tokens weigh nothing and are kept.  The fit runs on one number for
     each combination of values; more than ``most_cells`` of them are an error.
     """
@@ -93,7 +126,8 @@ def mix_to_targets(
         else:
             present = given.reindex(cells[f"_{d}"].unique()).fillna(0)
             goals[f"_{d}"] = present / present.sum()
-    cells["probability"] = fit_tokens(cells, goals, share * cells["tokens"].sum()) / cells["tokens"]
+    taken = largest_fit(cells, goals) if share is None else fit_tokens(cells, goals, share * cells["tokens"].sum())
+    cells["probability"] = taken / cells["tokens"]
     chances = spark.createDataFrame(cells.drop(columns="tokens"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 32)) / float(1 << 32)
     keyed = docs.drop("probability", "kept").withColumns({f"_{d}": v for d, v in named.items()})

@@ -107,6 +107,19 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_to_targets(mixing.with_topics(empty)).count() == 0
 
 
+def test_mix_keeps_all_that_its_targets_allow(spark):
+    made = [(i, "rare" if i % 10 == 0 else "common", "tiny" if i == 5 else "en", 100) for i in range(4000)]
+    table = spark.createDataFrame(made, "doc_id long, source string, lang string, tokens long")
+
+    def kept(**options):
+        got = mixing.mix_to_targets(table, dimensions=("source", "lang"), **options)
+        return {r.source: r.p for r in got.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+
+    assert kept(power=1.0) == pytest.approx({"rare": 1, "common": 1}, abs=1e-3)  # its own shares are met already
+    even = kept(targets={"source": {"rare": 0.5, "common": 0.5}})
+    assert even == pytest.approx({"rare": 1, "common": 1 / 9}, abs=0.01)
+
+
 def test_closest_fill_is_the_best_total():
     for _ in range(200):
         waiting = Counter(rng.choices(range(1, 40), k=rng.randint(1, 12)))
