@@ -25,6 +25,10 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     return changed.select(columns)
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop bad lines, and the documents that the quality rules reject."""
     return _with_text(clean_lines(docs).where("kept"), F.col("clean_text"), docs.columns)
@@ -42,12 +46,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that source, language and topic have their target shares of tokens."""
-    return mix_to_targets(with_topics(docs)).where("kept").select(docs.columns)
+    # staged, so that the tokens are counted once
+    profiles = stage(with_topics(docs, tokenizer_file=_tokenizer_file()), "document-profiles")
+    return mix_to_targets(profiles).where("kept").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, _tokenizer_file())
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -10,6 +12,7 @@ from pyspark.ml.feature import HashingTF, Normalizer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.llm.packing import token_count
 from paylake.llm.staging import documents, stage
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -17,10 +20,14 @@ DIMENSIONS = ("source", "lang", "topic")
 TOPIC_SAMPLE = 5_000
 
 
-def with_topics(docs: DataFrame, text: str = "text", topics: int = 8, sample_rows: int = TOPIC_SAMPLE, seed: int = 7) -> DataFrame:
-    """``docs`` with ``tokens``, its number of words, and ``topic``, a cluster of its word frequencies.
+def with_topics(
+    docs: DataFrame, text: str = "text", topics: int = 8, sample_rows: int = TOPIC_SAMPLE, seed: int = 7,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """``docs`` with ``tokens``, its number of tokens, and ``topic``, a cluster of its word frequencies.
 
-    The clusters are fitted on a random sample of about ``sample_rows`` rows.  An empty table has no topics to fit.
+    Tokens are those of ``tokenizer_file``, by default the one that ``packed_documents`` uses.  The clusters are fitted
+    on a random sample of about ``sample_rows`` rows.  An empty table has no topics to fit.
     """
     rows = docs.count()
     blank = F.coalesce(F.col(text), F.lit("")).alias("_text")
@@ -36,9 +43,9 @@ def with_topics(docs: DataFrame, text: str = "text", topics: int = 8, sample_row
     if sample.isEmpty():
         sample = features.transform(docs.select(blank).limit(1)).select("_profile")
     clusters = KMeans(featuresCol="_profile", predictionCol="topic", k=topics, seed=seed, maxIter=10).fit(sample)
-    profiled = features.transform(docs.drop("tokens", "topic").withColumn("_text", blank))
-    return clusters.transform(profiled.withColumn("tokens", F.size("_words").cast("long"))).drop(
-        "_text", "_words", "_counts", "_profile")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = docs.drop("topic").withColumn("_text", blank).withColumn("tokens", token_count("_text", tokenizer_file))
+    return clusters.transform(features.transform(counted)).drop("_text", "_words", "_counts", "_profile")
 
 
 def tempered_shares(cells: pd.DataFrame, dimension: str, power: float) -> pd.Series:

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.staging import documents
@@ -78,8 +78,8 @@ class WordTokenizer:
         at = self.place[word]
         return self.ids[self.ends[at - 1]:self.ends[at]]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(first, ids): text i has the tokens ``ids[first[i]:first[i + 1]]``."""
+    def _places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first, starts, lengths): text i has the words ``first[i]`` to ``first[i + 1]``, whose ids lie there."""
         first, codes, vocabulary = split_words(texts)
         words = vocabulary.to_pylist()
         if len(self.place) > self.MOST_WORDS:
@@ -87,9 +87,17 @@ class WordTokenizer:
         self._learn([word for word in words if word not in self.place])
         places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
         ends = np.array(self.ends)
-        starts, lengths = ends[places - 1][codes], (ends[places] - ends[places - 1])[codes]
-        ids = np.array(self.ids)[ranges(starts, lengths)]
-        return np.concatenate([[0], np.cumsum(lengths)])[first], ids
+        return first, ends[places - 1][codes], (ends[places] - ends[places - 1])[codes]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(first, ids): text i has the tokens ``ids[first[i]:first[i + 1]]``."""
+        first, starts, lengths = self._places(texts)
+        return np.concatenate([[0], np.cumsum(lengths)])[first], np.array(self.ids)[ranges(starts, lengths)]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        first, _, lengths = self._places(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(lengths)])[first])
 
 
 @lru_cache(maxsize=1)
@@ -98,6 +106,18 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def token_count(text: Column | str, tokenizer_file: str) -> Column:
+    """The number of a text's tokens; NULL has none."""
+
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        tokenizer = word_tokenizer(tokenizer_file)
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *[tokenizer.count(part.column("text")) for part in parts]]), pa.int64())
+
+    return counted(text)
+
+
 def closest_fill(waiting: dict[int, int], order: list[int], room: int) -> dict[int, int]:
     """How many pieces of each length to take so that their total is the largest up to ``room``.
 

@@ -107,6 +107,14 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_to_targets(mixing.with_topics(empty)).count() == 0
 
 
+def test_mix_weighs_documents_by_their_tokens(docs, rows, tokenizers):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    got = Counter((r.text, r.tokens) for r in mixing.with_topics(docs).select("text", "tokens").collect())
+    assert got == Counter((t, len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for _, t, *_ in rows)
+
+
 def test_mix_keeps_all_that_its_targets_allow(spark):
     made = [(i, "rare" if i % 10 == 0 else "common", "tiny" if i == 5 else "en", 100) for i in range(4000)]
     table = spark.createDataFrame(made, "doc_id long, source string, lang string, tokens long")
