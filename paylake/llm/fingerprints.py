@@ -2,13 +2,17 @@
 
 Each coordinate picks the two word pairs with the least hashes and keeps them in the order of the text.  A pair's hash
 includes how often it occurred before.  Moved and repeated passages therefore change a fingerprint, while they leave an
-ordinary MinHash of the set of words as it is.
+ordinary MinHash of the set of words as it is.  Long runs without white space, as in Chinese or in encoded data, are
+taken as overlapping pieces of a few characters.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +21,26 @@ from paylake.llm.words import ODD, text_slices, word_shingles
 
 COORDINATES = 32
 DIGITS = 8  # of each coordinate in a fingerprint
+PIECE = 4  # characters
+LONG_RUN = r"[^\t\n\v\f\r ]{33,}"
+
+
+def with_runs_cut(texts: pa.Array) -> pa.Array:
+    """``texts`` with each long run replaced by all its pieces of ``PIECE`` characters, with spaces between them."""
+    long = pc.fill_null(pc.match_substring_regex(texts, LONG_RUN), False)
+    if not pc.any(long).as_py():
+        return texts
+
+    def pieces(run: re.Match) -> str:
+        return " ".join(run[0][i:i + PIECE] for i in range(len(run[0]) - PIECE + 1))
+
+    cut = [re.sub(LONG_RUN, pieces, text) for text in texts.filter(long).to_pylist()]
+    return pc.replace_with_mask(texts, long, pa.array(cut, texts.type))
 
 
 def order_minhash(texts: pa.Array) -> np.ndarray:
     """A row of coordinates for each text; texts without words have only zeros."""
-    first, pairs = word_shingles(texts, 2)
+    first, pairs = word_shingles(with_runs_cut(texts), 2)
     result = np.zeros((len(texts), COORDINATES), np.uint32)
     if not len(pairs):
         return result

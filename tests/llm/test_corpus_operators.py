@@ -67,8 +67,10 @@ def test_site_boilerplate(docs, empty):
 
 
 def test_copies_of_a_page_are_not_boilerplate(spark):
+    own = random.Random(1)
+
     def page():
-        return [prose(15) for _ in range(8)]
+        return [" ".join(own.choices(VOCABULARY, k=15)) for _ in range(8)]
 
     copied, edited = page(), page()
     rows = [("exact", "\n".join(copied))] * 100
@@ -205,6 +207,15 @@ def test_fingerprints_follow_edits(spark):
     assert near[:2] == [1.0, 1.0] and near[2] > 0.7 and near[3] < near[2] and near[4:] == [0.0] * 3
 
 
+def test_fingerprints_follow_edits_without_spaces(spark):
+    own = random.Random(1)
+    text, other = ("".join(chr(own.randrange(0x4E00, 0x9000)) for _ in range(1500)) for _ in range(2))
+    rows = [(0, text, text[:700] + other[:5] + text[705:]), (1, text, text[:1125] + other[1125:]), (2, text, other)]
+    table = spark.createDataFrame(rows, "i int, a string, b string")
+    near = [r.n for r in table.select("i", likeness(fingerprint("a"), fingerprint("b")).alias("n")).orderBy("i").collect()]
+    assert near[0] > 0.7 and near[0] > near[1] > 0.1 and near[2] == 0
+
+
 def test_token_counts_after_edits(tokenizers):
     count = token_counts.token_counter(f"{tokenizers}/byte_bpe_50k.tiktoken")
     for _ in range(60):
