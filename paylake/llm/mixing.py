@@ -16,22 +16,18 @@ from paylake.llm.packing import token_count
 from paylake.llm.staging import documents, stage
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Rows that the topic model is fitted on, about; all rows are then assigned to its topics.
-TOPIC_SAMPLE = 5_000
 
 
 def with_topics(
-    docs: DataFrame, text: str = "text", topics: int = 8, sample_rows: int = TOPIC_SAMPLE, seed: int = 7,
-    tokenizer_file: str | None = None,
+    docs: DataFrame, text: str = "text", topics: int = 8, seed: int = 7, tokenizer_file: str | None = None
 ) -> DataFrame:
     """``docs`` with ``tokens``, its number of tokens, and ``topic``, a cluster of its word frequencies.
 
     Tokens are those of ``tokenizer_file``, by default the one that ``packed_documents`` uses.  The clusters are fitted
-    on a random sample of about ``sample_rows`` rows.  An empty table has no topics to fit.
+    on all rows.  An empty table has no topics to fit.
     """
-    rows = docs.count()
     blank = F.coalesce(F.col(text), F.lit("")).alias("_text")
-    if not rows:
+    if docs.isEmpty():
         return docs.withColumns({"tokens": F.lit(0).cast("long"), "topic": F.lit(0)})
     steps = [
         Tokenizer(inputCol="_text", outputCol="_words"),
@@ -39,10 +35,8 @@ def with_topics(
         Normalizer(inputCol="_counts", outputCol="_profile"),
     ]
     features = Pipeline(stages=steps).fit(docs.select(blank))
-    sample = features.transform(docs.select(blank).sample(min(1.0, sample_rows / rows), seed)).select("_profile")
-    if sample.isEmpty():
-        sample = features.transform(docs.select(blank).limit(1)).select("_profile")
-    clusters = KMeans(featuresCol="_profile", predictionCol="topic", k=topics, seed=seed, maxIter=10).fit(sample)
+    profiles = features.transform(docs.select(blank)).select("_profile")
+    clusters = KMeans(featuresCol="_profile", predictionCol="topic", k=topics, seed=seed, maxIter=10).fit(profiles)
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     counted = docs.drop("topic").withColumn("_text", blank).withColumn("tokens", token_count("_text", tokenizer_file))
     return clusters.transform(features.transform(counted)).drop("_text", "_words", "_counts", "_profile")

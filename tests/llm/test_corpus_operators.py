@@ -117,6 +117,12 @@ def test_mix_weighs_documents_by_their_tokens(docs, rows, tokenizers):
     assert got == Counter((t, len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for _, t, *_ in rows)
 
 
+def test_topics_are_fitted_on_all_rows(spark):
+    texts = F.when(F.col("id") == 11_111, "quite another text").otherwise("the same words")
+    got = mixing.with_topics(spark.range(30_000).withColumn("text", texts), topics=2).groupBy("text", "topic").count().collect()
+    assert len(got) == 2 and got[0].topic != got[1].topic
+
+
 def test_mix_keeps_all_that_its_targets_allow(spark):
     made = [(i, "rare" if i % 10 == 0 else "common", "tiny" if i == 5 else "en", 100) for i in range(4000)]
     table = spark.createDataFrame(made, "doc_id long, source string, lang string, tokens long")
