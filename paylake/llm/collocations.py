@@ -31,6 +31,7 @@ KINDS[list(b".,;:!?\n\v\f\r")] = STOP
 BETWEEN_WORDS = re.compile(rb"[ \t.,;:!?\n\v\f\r]|$")
 BLOCK = 4 << 20  # bytes of text that are counted at once
 BITMAP_BITS = 27  # 16 MB
+MOST_COUNTED = 400_000  # different phrases that a task holds before it passes their counts on
 
 
 def _blocks(text: bytes, words: int) -> Iterator[tuple[int, bytes]]:
@@ -133,27 +134,42 @@ def _count_phrases(docs: DataFrame, longest: int, asked: np.ndarray) -> DataFram
     held = docs.sparkSession.sparkContext.broadcast(asked)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases: dict[int, tuple[str, bytes]] = {}
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def passed() -> pa.RecordBatch:
+            hashes, group = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+            n = np.zeros(len(hashes), np.int64)
+            np.add.at(n, group, np.concatenate([f[1] for f in found]))
+            langs, words = zip(*(phrases[h] for h in hashes.tolist()))
+            return pa.record_batch([pa.array(langs), pa.array(words, pa.binary()).cast(pa.string()), n], ["lang", "phrase", "n"])
+
         for lang, text in _texts_by_lang(batches):
+            seed = _seed(lang)
             for own, block in _blocks(text, longest - 1):
-                phrases, counts = [], []
-                for hashes, real, starts, ends in _hashed_phrases(block, own, _seed(lang), longest):
-                    if not phrases:
-                        phrases, counts = [b""], [np.array([real.sum()])]
+                for k, (hashes, real, starts, ends) in enumerate(_hashed_phrases(block, own, seed, longest)):
+                    if k == 0:
+                        phrases[int(seed)] = lang, b""
+                        found.append((np.array([seed]), np.array([real.sum()])))
                     real = np.flatnonzero(real & _holds(held.value, hashes))
-                    _, first, n = np.unique(hashes[real], return_index=True, return_counts=True)
+                    hashes, first, n = np.unique(hashes[real], return_index=True, return_counts=True)
+                    found.append((hashes, n))
                     first = real[first]
-                    phrases += [b" ".join(block[a:b].split()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                    counts.append(n)
-                if phrases:
-                    yield pa.record_batch(
-                        [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), np.concatenate(counts)],
-                        ["lang", "phrase", "n"])
+                    for h, a, b in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
+                        if h not in phrases:
+                            phrases[h] = lang, b" ".join(block[a:b].split())
+                if len(phrases) > MOST_COUNTED:
+                    yield passed()
+                    phrases.clear()
+                    found.clear()
+        if found:
+            yield passed()
 
     return docs.mapInArrow(spelled, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: int = 16) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``longest`` words in ``docs`` (columns lang and text) that occur ``least``
+    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``longest`` words in ``docs`` (columns lang, never NULL, and text) that occur ``least``
     times or more, and of the phrase '', which stands for all words.  One text in ``sample`` proposes phrases."""
     # a lower bar in the sample, so that few frequent phrases are missed and have to be made up for
     proposed = _count_hashes(docs.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0), longest).where(F.col("n") >= max(2, 0.6 * least / sample))

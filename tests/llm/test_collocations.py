@@ -52,6 +52,6 @@ def test_phrases_equal_a_full_count(spark, rows, monkeypatch, block):
 
 
 def test_border_makes_up_for_a_sample_that_proposes_nothing(spark, rows):
-    docs = spark.createDataFrame(rows, "lang string, text string")
+    docs = spark.createDataFrame([(lang or "und", text) for lang, text in rows], "lang string, text string")
     whole = C.frequent_phrases(docs, 12, 5, sample=1)
     assert sorted(C.frequent_phrases(docs, 12, 5, sample=1 << 40).collect()) == sorted(whole.collect())
