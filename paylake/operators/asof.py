@@ -22,14 +22,33 @@ def daily_rates(rates: DataFrame, to: str = "USD") -> DataFrame:
     Rows quoted to ``to`` only; per day the latest publication wins, then the
     highest rate (NULL lowest).  ``Valid_To`` is the next rate day, NULL for the last.
     """
+    return with_valid_to(rate_per_day(rates, to))
+
+
+def rate_per_day(rates: DataFrame, to: str) -> DataFrame:
     quoted = rates.where(F.col("CurrencyTo") == F.lit(to)).select(
         "CurrencyFrom", F.to_date("Date").alias("Rate_Date"), "Date", "Rate"
     )
-    per_day = latest(quoted, ["CurrencyFrom", "Rate_Date"], [F.col("Date").desc(), F.col("Rate").desc_nulls_last()])
-    nxt = Window.partitionBy("CurrencyFrom").orderBy("Rate_Date")
-    return per_day.select(
-        "CurrencyFrom", "Rate_Date", "Rate", F.lead("Rate_Date").over(nxt).alias("Valid_To")
-    )
+    return latest(quoted, ["CurrencyFrom", "Rate_Date"], [F.col("Date").desc(), F.col("Rate").desc_nulls_last()]).drop("Date")
+
+
+def with_valid_to(per_day: DataFrame) -> DataFrame:
+    following = F.lead("Rate_Date").over(Window.partitionBy("CurrencyFrom").orderBy("Rate_Date"))
+    return per_day.select("CurrencyFrom", "Rate_Date", "Rate", following.alias("Valid_To"))
+
+
+def corrected_rates(rates: DataFrame, corrections: DataFrame, to: str = "USD") -> DataFrame:
+    """As :func:`daily_rates`, with the rates as they are known after ``corrections``.
+
+    A correction replaces the rate of its day, even by NULL, or adds a day that had none.  The latest correction of a day
+    counts, then the highest rate (NULL lowest).
+    """
+    newest = latest(corrections.where(F.col("CurrencyTo") == F.lit(to)), ["CurrencyFrom", "RateDay"],
+                    [F.col("CorrectedAt").desc(), F.col("Rate").desc_nulls_last()])
+    changes = newest.select("CurrencyFrom", F.col("RateDay").alias("Rate_Date"), F.struct("Rate").alias("correction"))
+    both = rate_per_day(rates, to).join(changes, ["CurrencyFrom", "Rate_Date"], "full")
+    rate = F.when(F.col("correction").isNotNull(), F.col("correction.Rate")).otherwise(F.col("Rate"))
+    return with_valid_to(both.withColumn("Rate", rate))
 
 
 def asof_join(left: DataFrame, intervals: DataFrame, by: str, on: str,

@@ -271,7 +271,7 @@ def gold_publish(spark: SparkSession, fact: DataFrame, gold_root: str, table: st
 
 def gold_publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
     gold = work_dir(spark, "gold")
-    return gold_publish(spark, M.fact_money_in_full_load(spark, root), gold, "fact_money_in")
+    return gold_publish(spark, M.build_fact(M.read_sources(spark, root)).fact, gold, "fact_money_in")
 
 
 def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
@@ -283,7 +283,7 @@ def register_views(spark: SparkSession, paths: dict[str, str]) -> None:
 def adhoc_sql_views(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "views")
     frames = {
-        "fact_money_in": M.fact_money_in_full_load(spark, root),
+        "fact_money_in": M.build_fact(M.read_sources(spark, root)).fact,
         "dim_company": _companies(spark, root),
         "dim_customer": dim_customer(read_table(spark, root, "customer_profiles")),
     }
@@ -309,7 +309,7 @@ def clustered_fact_write(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "clustered-fact")
     name = "fact_money_in_clustered_" + path.rsplit("-", 1)[-1]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return clustered_write(M.fact_money_in_full_load(spark, root), name, path, "CustomerID",
+    return clustered_write(M.build_fact(M.read_sources(spark, root)).fact, name, path, "CustomerID",
                            ["TransactionDate_SK", "Transaction_Source"], buckets)
 
 

@@ -167,11 +167,6 @@ def build_fact(src: Sources, batch_id: str = "b1", now: dt.datetime | str = "202
     return FactLoad(fact, rejected, pending)
 
 
-def fact_money_in_full_load(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: the full first load of the money-in fact over whole source tables."""
-    return build_fact(read_sources(spark, root)).fact
-
-
 def conformed_sources(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     return union_sources({"CARD": src.card, "ACCOUNT": src.account}).select(*CONFORMED_COLUMNS)

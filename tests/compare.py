@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "card_money_in", "account_money_in", "money_in_details", "currency_rates", "currency_codes",
     "company_categories", "access_grants", "customer_profiles", "companies", "landed_records",
-    "stream_records", "run_log",
+    "stream_records", "run_log", "rate_corrections",
 ]
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 
-from paylake.plans import gold, money_in, monitoring
+from paylake.plans import gold, incremental, money_in, monitoring
 
 
 def _bag(df):
@@ -45,14 +45,14 @@ def test_latency_p95_approx_within_rank_error(spark, small):
 
 
 def test_clustered_write_round_trip(spark, small):
-    assert _bag(gold.clustered_fact_write(spark, small)) == _bag(money_in.fact_money_in_full_load(spark, small))
+    assert _bag(gold.clustered_fact_write(spark, small)) == _bag(incremental.fact_money_in_full_load(spark, small))
 
 
 def test_warehouse_publish_is_repeatable(spark, small):
-    n = money_in.fact_money_in_full_load(spark, small).count()
+    n = incremental.fact_money_in_full_load(spark, small).count()
     [row] = gold.gold_publish_warehouse(spark, small).collect()
     assert (row.table_name, row.file_rows, row.table_rows, row.identical) == ("fact_money_in", n, n, True)
-    assert _bag(spark.table("fact_money_in")) == _bag(money_in.fact_money_in_full_load(spark, small))
+    assert _bag(spark.table("fact_money_in")) == _bag(incremental.fact_money_in_full_load(spark, small))
 
 
 def test_quarantine_split_keeps_every_row_once(spark, small):
