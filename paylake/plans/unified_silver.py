@@ -14,18 +14,24 @@ from paylake.operators import quality as Q
 from paylake.operators.dedup import latest
 from paylake.plans import bronze as B
 from paylake.plans import silver as S
+from paylake.schemas import BASE_COLUMNS, MONEY
 from paylake.session import bounded_listing, work_dir
 from paylake.sources.keyed_store import KeyedStore
 from paylake.sources.tables import read_table
 from paylake.streaming import jobs as J
 from paylake.streaming.queries import run_stream
 
-CARD_COLUMNS = ["TransactionID", "CustomerID", "TransactionDate", "Currency", "Amount", "CompanyID", "CompanyCategory", "UpdateDate"]
 #: file and line order rows of the files; event_id, arrived_at, shard and sequence order events.
-VERSIONS = T._parse_datatype_string(
-    "TransactionID string, CustomerID string, TransactionDate timestamp_ntz, Currency string, Amount decimal(18,4), CompanyID string, "
-    "CompanyCategory string, UpdateDate timestamp_ntz, origin string, first_event timestamp_ntz, source_file_name string, "
-    "line_number int, event_id string, arrived_at timestamp_ntz, shard_id int, sequence_number bigint")
+VERSIONS = T.StructType([
+    T.StructField("TransactionID", T.StringType()), T.StructField("CustomerID", T.StringType()),
+    T.StructField("TransactionDate", T.TimestampNTZType()), T.StructField("Currency", T.StringType()),
+    T.StructField("Amount", MONEY), T.StructField("CompanyID", T.StringType()), T.StructField("CompanyCategory", T.StringType()),
+    T.StructField("UpdateDate", T.TimestampNTZType()), T.StructField("origin", T.StringType()),
+    T.StructField("first_event", T.TimestampNTZType()), T.StructField("source_file_name", T.StringType()),
+    T.StructField("line_number", T.IntegerType()), T.StructField("event_id", T.StringType()),
+    T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("shard_id", T.IntegerType()),
+    T.StructField("sequence_number", T.LongType()),
+])
 
 
 def card_store(spark: SparkSession, path: str) -> KeyedStore:
@@ -62,7 +68,7 @@ def current_cards(versions: DataFrame) -> DataFrame:
         F.col(c).desc() for c in ("UpdateDate", "origin", "arrived_at", "shard_id", "sequence_number")])
     return newest.withColumns({
         "TransactionDate": F.coalesce("TransactionDate", "first_event"), "CompanyCategory": F.coalesce("CompanyCategory", F.lit("UNKNOWN")),
-    }).select(*CARD_COLUMNS, "origin")
+    }).select(*BASE_COLUMNS, "origin")
 
 
 def merge_files(store: KeyedStore, bronze: DataFrame, companies: DataFrame, quarantine: str) -> list[int]:
