@@ -46,9 +46,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that source, language and topic have their target shares of tokens."""
-    # staged, so that the tokens are counted once
-    profiles = stage(with_topics(docs, tokenizer_file=_tokenizer_file()), "document-profiles")
-    return mix_to_targets(profiles).where("kept").select(docs.columns)
+    return mix_to_targets(with_topics(docs, tokenizer_file=_tokenizer_file())).where("kept").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
