@@ -117,9 +117,10 @@ def ingest_new(spark: SparkSession, landed: DataFrame, bronze_path: str, bookmar
     if taken.isEmpty():
         files.touch(spark, f"{run}/_COMMITTED")
         return taken
-    rows, _ = bronze_split(todo.join(taken.select(F.col("source_file_name").alias("file_name")), "file_name",
-                                     "left_semi"), now)
+    rows, rejects = bronze_split(todo.join(taken.select(F.col("source_file_name").alias("file_name")), "file_name",
+                                           "left_semi"), now)
     write_bronze(rows, f"{bronze_path}/ingest_run={name}")
+    rejects.write.parquet(f"{run}/rejects")
     taken.write.parquet(f"{run}/files")
     files.touch(spark, f"{run}/_COMMITTED")
     return spark.read.parquet(f"{run}/files")
@@ -149,14 +150,23 @@ def discover(spark: SparkSession, landed: DataFrame) -> DataFrame:
         F.min("_day").alias("first_seen_day"), F.count_distinct("file_name").alias("files"))
 
 
-def register_sources(spark: SparkSession, bronze_path: str, prefix: str = "bronze_") -> list[str]:
-    """One catalog view per landing source over the bronze files."""
+def text_rows(landed: DataFrame, source: str, columns: list[str]) -> DataFrame:
+    """The data lines of one source with the named fields as text; a field that a line's file lacks is NULL."""
+    lines = L.clean_lines(landed.where(F.col("source_system") == source))
+    place = [F.col("file_name").alias("source_file_name"), F.col("line_number")]
+    if source in L.CSV_SOURCES:
+        return L.csv_lines(lines).select(*place, *[value.alias(name) for name, value in L.by_header(columns).items()])
+    parsed = lines.where(~F.col("blank")).withColumn("_obj", F.from_json("text", "map<string,string>")).where("_obj IS NOT NULL")
+    return parsed.select(*place, *[L.json_value(F.col("text"), F.col("_obj"), name).alias(name) for name in columns])
+
+
+def register_sources(landed: DataFrame, found: DataFrame, path: str, prefix: str = "landing_") -> list[str]:
+    """A catalog table for each landing source with all columns that :func:`discover` found in its files, stored below ``path``."""
+    columns = found.orderBy("first_seen_day", "column_name").groupBy("source_system").agg(F.collect_list("column_name"))
     names = []
-    bronze = read_bronze(spark, bronze_path)
-    for source in L.CSV_SOURCES + L.JSON_SOURCES:
-        name = f"{prefix}{source}"
-        bronze.where(F.col("source_system") == source).createOrReplaceTempView(name)
-        names.append(name)
+    for source, fields in columns.collect():
+        names.append(f"{landed.sparkSession.catalog.currentDatabase()}.{prefix}{source}")
+        text_rows(landed, source, fields).write.mode("overwrite").option("path", f"{path}/{source}").saveAsTable(names[-1])
     return names
 
 
@@ -181,17 +191,19 @@ def enforce(landed: DataFrame) -> DataFrame:
 NOW = "2025-01-01 00:00:00"
 
 
+def bronze_batch(spark: SparkSession, landed: DataFrame, path: str, now: dt.datetime | str) -> DataFrame:
+    """One night's bronze: take the files that no earlier night took; returns these files with their number of lines."""
+    return ingest_new(spark, landed, f"{path}/data", f"{path}/bookmark", now)
+
+
 def bronze_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """Discover, split, write bronze and rejects, record files; return bronze as stored."""
+    """Every landed file in bronze, as stored, after a night and a rerun that finds nothing new."""
     out = work_dir(spark, "bronze")
     landed = read_landed(spark, root)
     discover(spark, landed).write.parquet(f"{out}/schema")
-    rows, rejects = bronze_split(landed, NOW)
-    write_bronze(rows, f"{out}/data")
-    rejects.write.partitionBy("source_system").parquet(f"{out}/rejects")
-    landed.select(F.col("file_name").alias("source_file_name")).distinct().write.parquet(f"{out}/files")
-    register_sources(spark, f"{out}/data")
-    return read_bronze(spark, f"{out}/data").select(*BRONZE_COLUMNS, *LINEAGE)
+    for _ in range(2):
+        bronze_batch(spark, landed, out, NOW)
+    return read_ingested(spark, f"{out}/data", f"{out}/bookmark").select(*BRONZE_COLUMNS, *LINEAGE)
 
 
 def ingest_csv_files(spark: SparkSession, root: str) -> DataFrame:
@@ -214,11 +226,11 @@ def ingest_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_discovery(spark: SparkSession, root: str) -> DataFrame:
     landed = read_landed(spark, root)
-    found = discover(spark, landed)
     out = work_dir(spark, "schema")
-    found.write.parquet(out)
-    spark.read.parquet(out).createOrReplaceTempView("landing_schema")
-    return spark.table("landing_schema")
+    discover(spark, landed).write.parquet(f"{out}/columns")
+    found = spark.read.parquet(f"{out}/columns")
+    register_sources(landed, found, f"{out}/tables")
+    return found
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
@@ -226,16 +238,20 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def write_as_delivered(landed: DataFrame, source: str, path: str) -> None:
+    """Store a CSV source with just the columns that each file's own header names, whatever they are."""
+    rows = L.csv_lines(L.clean_lines(landed.where(F.col("source_system") == source)))
+    headers = rows.where("header IS NOT NULL").select("header").distinct().collect()  # one for each change of the feed
+    for i, (header,) in enumerate(headers):
+        fields = [value.alias(name) for name, value in L.by_header(header).items()]
+        rows.where(F.col("header") == F.array(*map(F.lit, header))).select(
+            F.col("file_name").alias("source_file_name"), "line_number", *fields).write.parquet(f"{path}/version={i}")
+
+
 def schema_evolution_read(spark: SparkSession, root: str) -> DataFrame:
-    """Card rows written with only the columns of their own header, then read back as one table."""
+    """All card files as one table, although later ones have a column more."""
     out = work_dir(spark, "evolving")
-    rows = L.csv_rows(L.clean_lines(read_landed(spark, root))).where(F.col("source_system") == "card")
-    with_channel = F.array_contains("header", "Channel")
-    base = ["TransactionID", "CustomerID", "TransactionDate", "Currency", "Amount", "CompanyID", "CompanyCategory",
-            "UpdateDate"]
-    keys = [F.col("file_name").alias("source_file_name"), "line_number"]
-    rows.where(~with_channel).select(*keys, *base).write.mode("append").parquet(f"{out}/part=old")
-    rows.where(with_channel).select(*keys, *base, "Channel").write.mode("append").parquet(f"{out}/part=new")
+    write_as_delivered(read_landed(spark, root), "card", out)
     return read_evolving(spark, out).select("source_file_name", "line_number", "TransactionID", "Channel")
 
 
