@@ -263,8 +263,11 @@ def gold_publish(spark: SparkSession, fact: DataFrame, gold_root: str, table: st
     files = spark.read.parquet(path)
     files.write.mode("overwrite").option("path", f"{gold_root}/serving/{table}").saveAsTable(stored)
     served = spark.table(stored)
-    n_files, n_table = files.count(), served.count()
-    same = n_files == n_table and files.exceptAll(served).isEmpty() and served.exceptAll(files).isEmpty()
+    # each row counts up for the files and down for the table: one shuffle compares both bags
+    sides = files.withColumn("side", F.lit(1)).unionByName(served.withColumn("side", F.lit(-1)))
+    balance = sides.groupBy(*files.columns).agg(F.sum("side").alias("left"), F.count_if(F.col("side") == 1).alias("f"), F.count_if(F.col("side") == -1).alias("t"))
+    n_files, n_table, different = balance.agg(F.coalesce(F.sum("f"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0)), F.count_if(F.col("left") != 0)).first()
+    same = different == 0
     return spark.createDataFrame([(table, n_files, n_table, same)],
                                  "table_name string, file_rows bigint, table_rows bigint, identical boolean")
 
