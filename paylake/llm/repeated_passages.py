@@ -6,9 +6,11 @@ with one anchor form a run, and only runs are shuffled, about one for each 60 by
 
 1. anchors that occur once are dropped, with all the windows that they stand for;
 2. runs with equal text repeat as a whole;
-3. where an anchor has runs of different text, one run of each text is opened into its windows, which are counted.
+3. where an anchor has runs of different text, one run of each text goes to a block of bounded size.  A suffix array of
+   the block puts equal windows next to each other.
 
-No step needs the texts of a bucket in one place, and copies are counted and never paired.
+An anchor with more texts than a block takes is spread over several.  Each of these blocks reports its different windows
+once, and they are counted across blocks.  No step needs all texts of a bucket in one place, and copies are never paired.
 """
 
 from __future__ import annotations
@@ -22,11 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.staging import documents, stage
+from paylake.llm.suffix_groups import suffix_order
 from paylake.llm.words import ranges, text_slices
 
 ANCHOR = 80  # bytes of the substrings that windows are grouped by; lines that many pages share are mostly shorter
 BASE = 0x9E3779B97F4A7C15
-RUNS = "id long, start long, windows int, anchor long, run long"
+BLOCK = 4096  # texts of runs in a block, on average; each has fewer than two lengths of a window
+STEP = 8  # bytes that count as one symbol in a block's suffix array
+RUNS = "id long, start long, windows short, place short, anchor long, run long"
+TEXTS = "id long, start long, place short, single boolean, anchor long, spread boolean, block long, text binary"
+REPEATS = "id long, start long, stop long, anchor long, window long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -59,11 +66,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchored_runs(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Start, number of windows, anchor hash and text hash of each run of windows that share an anchor."""
+    """Start, number of windows, place of the anchor, its hash and the text's hash for each run of windows that share one."""
     room = np.maximum(np.diff(first) - length + 1, 0)
     windows = ranges(first[:-1], room)
     if not len(windows):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashed = Substrings(data)
     places = np.arange(len(data) - ANCHOR + 1)
     # the upper half of a hash orders the substrings, and the place below it lets the first of equal ones win
@@ -77,7 +84,39 @@ def anchored_runs(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.
     begins = np.flatnonzero(np.diff(anchors, prepend=-1))
     counts = np.diff(begins, append=len(anchors))
     starts = windows[begins]
-    return starts, counts, hashed(anchors[begins], ANCHOR).view(np.int64), hashed(starts, counts + length - 1).view(np.int64)
+    places = anchors[begins]
+    return starts, counts, places - starts, hashed(places, ANCHOR).view(np.int64), hashed(starts, counts + length - 1).view(np.int64)
+
+
+def windows_in_order(data: np.ndarray, first: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(windows, same): the starts of all windows of a block, equal ones together, and whether each equals the one before it.
+
+    Run i has the bytes ``data[first[i]:first[i + 1]]`` and its anchor at ``place[i]``.  Equal windows have their anchor at
+    the same distance.  So the runs are cut into symbols of ``STEP`` bytes that line up with the anchors, and the suffix
+    array over these symbols also orders the windows that start inside a symbol.
+    """
+    padded = np.concatenate([data, np.zeros(STEP, np.uint8)])
+    ahead = np.lib.stride_tricks.as_strided(padded[:STEP].view(">u8"), (len(data) + 1,), (1,)).astype(np.uint64)
+    sizes, shift = np.diff(first), place % STEP
+    symbols = (sizes - shift + STEP - 1) // STEP
+    _, ranks = np.unique(ahead[ranges(first[:-1] + shift, symbols * STEP)[::STEP]], return_inverse=True)
+    rank = np.empty(len(ranks), np.int64)
+    rank[suffix_order(ranks)] = np.arange(len(ranks))
+
+    counts = sizes - length + 1
+    run = np.repeat(np.arange(len(counts)), counts)
+    offsets = ranges(np.zeros(len(counts), np.int64), counts)
+    symbol = (offsets - shift[run] + STEP - 1) // STEP  # the first that starts at the window or after it
+    left = (symbol * STEP + shift[run] - offsets).astype(np.uint64)  # bytes before that symbol, fewer than STEP
+    windows = first[run] + offsets
+    begin = ahead[windows] >> np.uint64(8) >> np.uint64(56) - left * np.uint64(8) | left << np.uint64(56)
+    windows = windows[np.lexsort((rank[(np.cumsum(symbols) - symbols)[run] + symbol], begin))]
+    alike = np.arange(1, len(windows))
+    for i in [*range(0, length - STEP, STEP), length - STEP]:
+        alike = alike[ahead[windows[alike] + i] == ahead[windows[alike - 1] + i]]
+    same = np.zeros(len(windows), bool)
+    same[alike] = True
+    return windows, same
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -86,43 +125,76 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, first = text_bytes(batch.column("text"))
-            starts, counts, anchors, runs = anchored_runs(data, first, length)
+            starts, counts, places, anchors, runs = anchored_runs(data, first, length)
             row = np.searchsorted(first, starts, "right") - 1
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row)), pa.array(starts - first[row]), pa.array(counts.astype(np.int32)),
-                pa.array(anchors), pa.array(runs)], ["id", "start", "windows", "anchor", "run"])
+                batch.column("id").take(pa.array(row)), pa.array(starts - first[row]), pa.array(counts.astype(np.int16)),
+                pa.array(places.astype(np.int16)), pa.array(anchors), pa.array(runs),
+            ], ["id", "start", "windows", "place", "anchor", "run"])
 
-    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, first = text_bytes(batch.column("text"))
             lists = batch.column("runs")
             row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            start, count = (lists.flatten().field(i).to_numpy() for i in range(2))
-            single = lists.flatten().field(2)
-            own = np.repeat(np.arange(len(row)), count)
-            places = ranges(start, count)
+            runs = pa.RecordBatch.from_struct_array(lists.flatten())
+            sizes = runs.column("windows").to_numpy().astype(np.int64) + length - 1
+            text = data[ranges(runs.column("start").to_numpy() + first[row], sizes)]
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row[own])), pa.array(places),
-                pa.array(Substrings(data)(places + first[row[own]], length).view(np.int64)), single.take(pa.array(own)),
-            ], ["id", "start", "window", "single"])
+                batch.column("id").take(pa.array(row)),
+                *(runs.column(name) for name in ("start", "place", "single", "anchor", "spread", "block")),
+                pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(text)]),
+            ], ["id", "start", "place", "single", "anchor", "spread", "block", "text"])
+
+    def compare_block(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, start, place, single, anchor, spread = (
+            block.column(name).to_numpy() for name in ("id", "start", "place", "single", "anchor", "spread"))
+        data, first = text_bytes(block.column("text").combine_chunks())
+        windows, same = windows_in_order(data, first, place.astype(np.int64), length)
+        run = np.searchsorted(first, windows, "right") - 1
+        begins = start[run] + windows - first[run]
+        again = same | np.append(same[1:], False)
+        found = np.flatnonzero(again & single[run])
+        found = found[np.argsort(windows[found])]
+        # neighbouring windows that repeat are one span
+        opens = np.flatnonzero((np.diff(windows[found], prepend=-2) != 1) | (np.diff(run[found], prepend=-1) != 0))
+        closes = np.append(opens[1:], len(found))[:len(opens)] - 1
+        open_, close = found[opens], found[closes]
+        # one row for each different window of an anchor that other blocks have too
+        other = np.flatnonzero(~same & spread[run])
+        settled, new = np.zeros(len(open_), bool), np.zeros(len(other), bool)
+        return pa.table({
+            "id": pa.array(np.concatenate([ids[run[open_]], ids[run[other]]]), mask=np.concatenate([settled, again[other] | ~single[run[other]]])),
+            "start": np.concatenate([begins[open_], begins[other]]),
+            "stop": np.concatenate([begins[close], begins[other]]) + length,
+            "anchor": np.concatenate([anchor[run[open_]], anchor[run[other]]]),
+            "window": pa.array(
+                np.concatenate([np.zeros(len(open_), np.int64), Substrings(data)(windows[other], length).view(np.int64)]),
+                mask=np.concatenate([~settled, new])),
+        })
 
     runs = stage(docs.mapInArrow(find_runs, RUNS), "runs")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("found")).where("found > 1")
     runs = stage(runs.join(repeated.select("anchor"), "anchor"), "repeated-anchors")
     texts = stage(
-        runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "windows")).alias("at")), "run-texts")
+        runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "windows", "place")).alias("at")), "run-texts")
     whole = runs.join(texts.where("copies > 1").select("anchor", "run"), ["anchor", "run"]).select(
         "id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
 
-    several = texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1").select("anchor")
-    opened = texts.join(several, "anchor").groupBy("at.id").agg(
-        F.collect_list(F.struct("at.start", F.col("at.windows").cast("long"), F.col("copies") == 1)).alias("runs"))
-    windows = stage(
-        docs.join(opened, "id").mapInArrow(open_runs, "id long, start long, window long, single boolean"), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("found")).where("found > 1").select("window")
-    single = windows.where("single").join(again, "window").select(
-        "id", "start", (F.col("start") + length).alias("stop"))
-    return whole.union(single)
+    several = stage(texts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "anchors-to-compare")
+    blocks = -(-(several.agg(F.sum("texts")).first()[0] or 1) // BLOCK)
+    part = F.pmod("run", F.ceil(F.col("texts") / BLOCK))
+    compared = texts.join(several, "anchor").groupBy("at.id").agg(F.collect_list(F.struct(
+        "at.start", "at.windows", "at.place", (F.col("copies") == 1).alias("single"), "anchor",
+        (F.col("texts") > BLOCK).alias("spread"), F.pmod(F.xxhash64("anchor", part), F.lit(blocks)).alias("block"))).alias("runs"))
+    repeats = stage(
+        docs.join(compared, "id").mapInArrow(cut_runs, TEXTS).groupBy("block").applyInArrow(compare_block, REPEATS), "repeats")
+    spread = repeats.where("window IS NOT NULL")
+    again = spread.groupBy("anchor", "window").agg(F.count("*").alias("found")).where("found > 1")
+    return whole.union(repeats.where("window IS NULL").select("id", "start", "stop")).union(
+        spread.where("id IS NOT NULL").join(again, ["anchor", "window"]).select("id", "start", "stop"))
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paylake.llm import hilbert_shards, line_quality, mixing, near_duplicates, packing, repeated_passages, site_lines, token_counts
 from paylake.llm.fingerprints import fingerprint, likeness
 from paylake.llm.preferences import format_preferences
+from paylake.llm.suffix_groups import suffix_order
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 rng = random.Random(5)
@@ -194,16 +195,29 @@ def test_near_duplicates_match_all_pairs(docs, empty, rows):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_all_windows(docs, empty, rows):
-    texts = {d: (t or "").encode() for d, t, *_ in rows if d is not None}
+@pytest.mark.parametrize("block", [4096, 3])
+def test_repeated_passages_match_all_windows(spark, docs, empty, rows, monkeypatch, block):
+    monkeypatch.setattr(repeated_passages, "BLOCK", block)
+    shared = prose(70)
+    quoting = [(1000 + i, f"{prose(30)}{shared[i % 7:len(shared) - i % 5]}{prose(30)}") for i in range(40)]
+    texts = {d: (t or "").encode() for d, t, *_ in [*rows, *quoting] if d is not None}
     found = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
-    for r in repeated_passages.drop_repeated_passages(docs).where("doc_id IS NOT NULL").collect():
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(quoting, "doc_id long, text string"))
+    for r in repeated_passages.drop_repeated_passages(table).where("doc_id IS NOT NULL").collect():
         text = texts[r.doc_id]
         gone = {j for i in range(len(text) - 199) if found[text[i:i + 200]] > 1 for j in range(i, i + 200)}
         assert (r.n_removed, bytes(r.kept_bytes)) == (len(gone), bytes(b for i, b in enumerate(text) if i not in gone))
     assert repeated_passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_suffix_order_matches_sorting():
+    own = np.random.default_rng(1)
+    for _ in range(2000):
+        symbols = own.integers(0, own.integers(1, 5), own.integers(0, 30))
+        suffixes = [symbols[i:].tolist() for i in range(len(symbols))]
+        assert suffix_order(symbols).tolist() == sorted(range(len(symbols)), key=suffixes.__getitem__)
+
+
 def test_fingerprints_follow_edits(spark):
     text = prose(300)
     words = text.split()
