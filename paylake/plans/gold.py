@@ -111,7 +111,10 @@ def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_daily_revenue(spark: SparkSession, fact: DataFrame, root: str, days: list[int]) -> DataFrame:
-    """Recompute only ``days`` from the fact and replace those partitions; emptied days drop out."""
+    """Recompute only ``days`` and replace those partitions; emptied days drop out.
+
+    ``fact`` needs to hold no other days, so that a caller can leave the rest of the store unread.
+    """
     store = PartitionedSnapshots(spark, root, schema=_revenue_schema(spark), data="revenue")
     state = store.current()
     run_dir = store.begin(state)
