@@ -3,7 +3,7 @@
 A document is cut into leaves of some hundred characters, always between a word and the white space after it.  The
 tokenizer's split pattern never joins characters across such a place, so that leaves can be encoded one by one.  A
 segment tree holds the leaves' token counts and their sums.  An edit encodes only the leaves that it touches, up to the
-nearest cuts that it leaves intact, and updates the sums above them.
+nearest cuts that it leaves intact, and updates the sums above them.  Long new text is cut into leaves of its own.
 """
 
 from __future__ import annotations
@@ -36,6 +36,22 @@ def token_counter(rank_file: str) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
+def leaf_starts(text: str) -> list[int]:
+    starts = [0]
+    while found := CUT.search(text, starts[-1] + LEAF):
+        starts.append(found.start() + 1)
+    return starts
+
+
+def summed(leaves: list[int]) -> list[int]:
+    """The tree over ``leaves``, which are its last level."""
+    room = 1 << (len(leaves) - 1).bit_length()
+    sums = [0] * room + leaves + [0] * (room - len(leaves))
+    for i in reversed(range(1, room)):
+        sums[i] = sums[2 * i] + sums[2 * i + 1]
+    return sums
+
+
 class TokenTree:
     """``sums[1]`` is the document's count, and ``sums[i]`` the sum of ``sums[2 * i]`` and ``sums[2 * i + 1]``."""
 
@@ -45,15 +61,8 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, count: Callable[[str], int]) -> TokenTree:
-        starts = [0]
-        while found := CUT.search(text, starts[-1] + LEAF):
-            starts.append(found.start() + 1)
-        room = 1 << (len(starts) - 1).bit_length()
-        leaves = [count(text[a:b]) for a, b in zip(starts, [*starts[1:], len(text)])]
-        sums = [0] * room + leaves + [0] * (room - len(leaves))
-        for i in reversed(range(1, room)):
-            sums[i] = sums[2 * i] + sums[2 * i + 1]
-        return cls(text, starts, sums)
+        starts = leaf_starts(text)
+        return cls(text, starts, summed([count(text[a:b]) for a, b in zip(starts, [*starts[1:], len(text)])]))
 
     def _set(self, leaf: int, tokens: int) -> None:
         node = len(self.sums) // 2 + leaf
@@ -72,10 +81,17 @@ class TokenTree:
         region = self.text[self.starts[left]:start] + new + self.text[stop:end]
         moved = len(new) - (stop - start)
         self.text = self.text[:start] + new + self.text[stop:]
-        self.starts[left + 1:] = [end + moved] * (right - left - 1) + [s + moved for s in self.starts[right:]]
-        self._set(left, count(region))
-        for leaf in range(left + 1, right):
-            self._set(leaf, 0)
+        cuts = leaf_starts(region)
+        tokens = [count(region[a:b]) for a, b in zip(cuts, [*cuts[1:], len(region)])]
+        spare = right - left - len(cuts)  # leaves that are left empty
+        room = len(self.sums) // 2
+        old = self.sums[room + right:room + len(self.starts)]
+        self.starts[left:] = [self.starts[left] + c for c in cuts] + [end + moved] * spare + [s + moved for s in self.starts[right:]]
+        if spare >= 0:
+            for leaf, n in enumerate(tokens + [0] * spare, left):
+                self._set(leaf, n)
+        else:  # the leaves behind move up, with the counts that they have
+            self.sums = summed(self.sums[room:room + left] + tokens + old)
         self.encoded += len(region)
 
 

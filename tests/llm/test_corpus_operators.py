@@ -249,6 +249,15 @@ def test_token_counts_after_edits(tokenizers):
             assert tree.text == text and tree.sums[1] == count(text)
 
 
+def test_long_insert_is_cut_into_leaves(tokenizers):
+    count = token_counts.token_counter(f"{tokenizers}/byte_bpe_50k.tiktoken")
+    tree = token_counts.TokenTree.build(prose(400), count)
+    tree.replace(900, 0, prose(20_000), count)
+    tree.encoded = 0
+    tree.replace(50_000, 1, "x", count)
+    assert tree.encoded < 4 * token_counts.LEAF and tree.sums[1] == count(tree.text)
+
+
 def test_preference_pairs(spark, tokenizers):
     from tokenizers import Tokenizer
 
