@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLE = (
     "prompt string, prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<int>, "
     "rejected_ids array<int>, rejected_mask array<int>")
+BATCH_TOKENS = 500_000  # ids and masks that a task holds before it hands them on
 
 
 def conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -48,30 +50,37 @@ def format_preferences(pairs: DataFrame, tokenizer_file: str, key: str = "conv_i
     conversation counts as empty.  Every row is handled by itself, so equal rows give equal results.
     """
 
-    def formatted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         end = tokenizer.token_to_id(end_token)
 
-        def completion(turns: list[dict]) -> tuple[list[int], list[int]]:
+        def completion(turns: list[dict]) -> tuple[np.ndarray, np.ndarray]:
             ids, mask = [], []
             for turn in turns:
                 role = tokenizer.encode(f"{turn['role'] or ''}:\n", add_special_tokens=False).ids
                 said = [*tokenizer.encode(turn["text"] or "", add_special_tokens=False).ids, end]
                 ids += role + said
                 mask += [0] * len(role) + [int(turn["role"] == "assistant")] * len(said)
-            return ids, mask
-
-        for frame in frames:
-            rows = []
-            for own, n, chosen, rejected in frame.itertuples(index=False):
-                shared = list(chosen[:n])
-                rows.append((own, n, "".join(f"{t['role'] or ''}:\n{t['text'] or ''}{end_token}" for t in shared),
-                             completion(shared)[0], *completion(chosen[n:]), *completion(rejected[n:])))
-            yield pd.DataFrame(rows, columns=[
-                key, "prompt_turns", "prompt", "prompt_ids", "chosen_ids", "chosen_mask", "rejected_ids", "rejected_mask"])
+            return np.array(ids, np.int32), np.array(mask, np.int32)
+
+        for batch in batches:
+            rows, first, tokens = [], 0, 0
+            for i in range(batch.num_rows):  # one conversation at a time becomes Python objects
+                row = batch.slice(i, 1).to_pylist()[0]
+                sides = [completion(row["shared"])[0], *completion(row["chosen"]), *completion(row["rejected"])]
+                rows.append((row["prompt_turns"], "".join(f"{t['role'] or ''}:\n{t['text'] or ''}{end_token}" for t in row["shared"]), *sides))
+                tokens += sum(map(len, sides))
+                if tokens >= BATCH_TOKENS or i == batch.num_rows - 1:
+                    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), [pa.int32(), pa.string(), *[pa.list_(pa.int32())] * 5])]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), *columns], [
+                        key, "prompt_turns", "prompt", "prompt_ids", "chosen_ids", "chosen_mask", "rejected_ids", "rejected_mask"])
+                    rows, first, tokens = [], i + 1, 0
 
     none = F.array().cast("array<struct<role:string,text:string>>")
     sides = [F.coalesce(F.col(side), none).alias(side) for side in ("chosen", "rejected")]
     kind = pairs.schema[key].dataType.simpleString()
-    return pairs.select(key, *sides).select(key, common_turns(F.col("chosen"), F.col("rejected")), "chosen", "rejected").mapInPandas(
-        formatted, f"`{key}` {kind}, prompt_turns int, {EXAMPLE}")
+    own = [F.slice(side, F.col("prompt_turns") + 1, F.size(side)).alias(side) for side in ("chosen", "rejected")]
+    return (
+        pairs.select(key, *sides).withColumn("prompt_turns", common_turns(F.col("chosen"), F.col("rejected")))
+        .select(key, "prompt_turns", F.slice("chosen", F.lit(1), F.col("prompt_turns")).alias("shared"), *own)
+        .mapInArrow(formatted, f"`{key}` {kind}, prompt_turns int, {EXAMPLE}"))

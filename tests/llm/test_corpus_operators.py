@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.llm import hilbert_shards, line_quality, mixing, near_duplicates, packing, repeated_passages, site_lines, token_counts
+from paylake.llm import hilbert_shards, line_quality, mixing, near_duplicates, packing, preferences, repeated_passages, site_lines, token_counts
 from paylake.llm.fingerprints import fingerprint, likeness
 from paylake.llm.preferences import format_preferences
 from paylake.llm.suffix_groups import suffix_order
@@ -272,3 +272,14 @@ def test_preference_pairs(spark, tokenizers):
     said = [i for i, m in zip(got[1].chosen_ids, got[1].chosen_mask) if m]
     assert Tokenizer.from_file(path).decode(said[:-1]) == "Hello <|endoftext|>" and said.count(50256) == 1 and said[-1] == 50256
     assert got[2].chosen_ids == [] and got[3].chosen_ids == [] and sum(got[4].chosen_mask) == 0
+
+
+def test_preference_pairs_are_handed_on_in_small_batches(spark, tokenizers, monkeypatch):
+    # made-up chat turns
+    table = spark.createDataFrame(
+        [(i, [("user", "Hi"), ("assistant", f"Answer {i} " * i)], [("user", "Hi"), ("assistant", "No")]) for i in range(40)],
+        "conv_id long, chosen array<struct<role:string,text:string>>, rejected array<struct<role:string,text:string>>").coalesce(1)
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    whole = format_preferences(table, path).collect()
+    monkeypatch.setattr(preferences, "BATCH_TOKENS", 100)
+    assert format_preferences(table, path).collect() == whole and [r.conv_id for r in whole] == list(range(40))
