@@ -25,6 +25,12 @@ def test_approx_distinct_customers_close_to_exact(spark, small):
         assert abs(got[key] - n) <= max(2, 0.05 * n), (key, got[key], n)
 
 
+def test_small_groups_have_small_sketches(spark, small):
+    # fixed-size registers would be columns of every group's aggregation buffer
+    plan = gold.approx_distinct_customers(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_latency_p95_approx_within_rank_error(spark, small):
     runs = spark.read.parquet(f"{small}/run_log.parquet").toPandas()
     q = runs[(runs["kind"] == "QUERY") & runs["ended_at"].notna()].copy()
