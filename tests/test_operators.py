@@ -6,10 +6,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from paylake.operators import keys
 from paylake.operators.asof import asof_join, daily_rates
 from paylake.operators.hierarchy import resolve_paths
+from paylake.operators.integrity import KeyRule, check_keys
 from paylake.operators.keys import assign_keys
 from paylake.operators.robust import robust_scores
+from paylake.plans import money_in
 
 
 def test_assign_keys_is_a_global_row_number(spark):
@@ -106,3 +109,24 @@ def test_exact_quantile_matches_spark_percentile(spark):
                 assert abs(got[g][0] - q) <= 1e-9 * max(1.0, abs(q)), (p, accuracy, g)
     counts = {r.g: r.n for r in exact_quantile(df, ["g"], "v", 0.5, "q", "n").collect()}
     assert counts["hot"] == 3000 and counts["mixed"] == 1 and "nulls" not in counts
+
+
+def test_large_tables_are_numbered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ONE_TASK_ROWS", 10)
+    numbered = assign_keys(spark.range(100).withColumnRenamed("id", "TransactionID"), "TransactionID", "k", at_most=100)
+    assert numbered.rdd.getNumPartitions() == 10 and numbered.where("k <> TransactionID + 1").count() == 0
+
+
+def test_key_checks_sum_up_before_they_join(spark):
+    tables = {"t": spark.createDataFrame([(1,), (1,), (None,), (2,)], "k int"), "d": spark.createDataFrame([(1,)], "k int")}
+    checked = check_keys(tables, [KeyRule("t", "k"), KeyRule("t", "k", "d", "k"), KeyRule("d", "k")])
+    assert sorted(tuple(r)[2:] for r in checked.collect()) == [("REFERENCE", 4, 2, 2), ("UNIQUE", 1, 1, 0), ("UNIQUE", 4, 2, 3)]
+    assert "Aggregate" not in checked._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+
+
+def test_conversion_does_not_shuffle_the_transactions(spark):
+    rows = spark.createDataFrame([("EUR", dt.date(2024, 1, 2), decimal.Decimal(1))], "Currency string, TransactionDate date, Amount decimal(18,4)")
+    rates = spark.createDataFrame([("EUR", "USD", decimal.Decimal(2), dt.datetime(2024, 1, 1))], "CurrencyFrom string, CurrencyTo string, Rate decimal(18,6), Date timestamp_ntz")
+    converted = money_in.convert_to_usd(rows, rates)
+    joins = [x for x in converted._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in x]
+    assert joins and all("BroadcastHashJoin" in x for x in joins) and converted.first().Amount_USD == 2
