@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.dates import from_date_key
 from paylake.operators.dedup import latest
+from paylake.operators.keys import partitions_for
 from paylake.plans import money_in as M
 from paylake.session import freeze
 from paylake.sources.tables import read_table
@@ -41,11 +42,12 @@ def features(fact: DataFrame, companies: DataFrame) -> DataFrame:
         F.coalesce(F.datediff(day, "_onboarded").cast("double"), F.lit(0.0)).alias("company_age_days"))
 
 
-def fit_and_score(rows: DataFrame, k: int = 8, seed: int = 7, threshold: float = 3.0) -> DataFrame:
+def fit_and_score(rows: DataFrame, k: int = 8, seed: int = 7, threshold: float = 3.0, at_most: int = 0) -> DataFrame:
+    """Cluster, distance, score and verdict of every row; there are ``at_most`` so many, and each task gets a bounded share."""
     # A fixed layout (hash of the ID, sorted within each partition) makes the seeded
     # k-means initialisation, which samples per partition, repeatable run to run.
     # Frozen once: fitting, scoring and the per-cluster medians all read it.
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions_for(rows.sparkSession, at_most)
     rows = freeze(rows.fillna(0.0, subset=FEATURES).repartition(parts, "TransactionID")
                   .sortWithinPartitions("TransactionID"))
     model = Pipeline(stages=[
@@ -69,5 +71,6 @@ def fit_and_score(rows: DataFrame, k: int = 8, seed: int = 7, threshold: float =
 
 
 def transaction_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
-    fact = M.accepted_rows(M.read_sources(spark, root))
-    return fit_and_score(features(fact, read_table(spark, root, "companies")))
+    src = M.read_sources(spark, root)
+    rows = features(M.accepted_rows(src), read_table(spark, root, "companies"))
+    return fit_and_score(rows, at_most=src.card.count() + src.account.count())

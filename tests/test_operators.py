@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylake.operators import keys
@@ -12,7 +13,7 @@ from paylake.operators.hierarchy import resolve_paths
 from paylake.operators.integrity import KeyRule, check_keys
 from paylake.operators.keys import assign_keys
 from paylake.operators.robust import robust_scores
-from paylake.plans import money_in
+from paylake.plans import anomaly_model, money_in
 
 
 def test_assign_keys_is_a_global_row_number(spark):
@@ -130,3 +131,18 @@ def test_conversion_does_not_shuffle_the_transactions(spark):
     converted = money_in.convert_to_usd(rows, rates)
     joins = [x for x in converted._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in x]
     assert joins and all("BroadcastHashJoin" in x for x in joins) and converted.first().Amount_USD == 2
+
+
+def test_anomaly_model_gives_each_task_a_bounded_share(spark, monkeypatch):
+    shares = []
+
+    def stop(rows):
+        shares.append(rows.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(keys, "ONE_TASK_ROWS", 10)
+    monkeypatch.setattr(anomaly_model, "freeze", stop)
+    rows = spark.createDataFrame([("T1", *[1.0] * len(anomaly_model.FEATURES))], ["TransactionID", *anomaly_model.FEATURES])
+    with pytest.raises(InterruptedError):
+        anomaly_model.fit_and_score(rows, at_most=100)
+    assert shares == [10]
