@@ -12,6 +12,7 @@ from paylake.operators.asof import asof_join, daily_rates
 from paylake.operators.hierarchy import resolve_paths
 from paylake.operators.integrity import KeyRule, check_keys
 from paylake.operators.keys import assign_keys
+from paylake.operators.membership import key_bits, with_membership
 from paylake.operators.robust import robust_scores
 from paylake.plans import anomaly_model, money_in
 
@@ -146,3 +147,13 @@ def test_anomaly_model_gives_each_task_a_bounded_share(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         anomaly_model.fit_and_score(rows, at_most=100)
     assert shares == [10]
+
+
+def test_membership_loses_no_key_and_tells_most_others_apart(spark):
+    ids = spark.range(2_000).selectExpr("'k' || id AS k").union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    table = spark.range(20_000).selectExpr("'k' || id AS k", "id").union(spark.sql("SELECT NULL, -1L"))
+    marked = with_membership(table, "k", key_bits(ids, "k", 2_001), "may").collect()
+    assert len(marked) == 20_001 and all(r.may for r in marked if r.id < 2_000)
+    assert sum(r.may for r in marked) < 6_000
+    none = with_membership(table, "k", key_bits(ids.limit(0), "k", 0), "may")
+    assert none.where("may").count() == 0
