@@ -2,7 +2,7 @@
 
 A sample of the documents proposes phrases.  A pass over all documents then counts these and their negative border: the phrases
 that were not proposed although the phrases one word shorter at both ends were.  Should one of the border turn out frequent,
-the border moves outwards, and a further pass counts what is new in it, until nothing new is frequent.
+so may longer phrases around it that nobody counted.  One further pass counts all of these, of any length.
 
 The passes count 64-bit hashes, and ask a bitmap of fixed size which phrases were proposed.  A false yes there only makes them
 count more.  The last pass counts the words themselves of all that may be frequent, so that the results are exact.
@@ -92,7 +92,10 @@ def _seed(lang: str) -> np.uint64:
 
 def _count_hashes(docs: DataFrame, longest: int, asked: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
     """``hash`` and ``n`` of phrases.  With a bitmap ``asked``, of words and of phrases that it holds without their first and without
-    their last word; with ``counted`` too, only of those for which that isn't true of ``counted``."""
+    their last word.
+
+    With ``counted`` too, ``asked`` has what was frequent when ``counted`` was asked for.  Then only phrases that were not counted there
+    come out, if each shorter phrase in them is in ``asked`` or comes out as well."""
     context = docs.sparkSession.sparkContext
     filters = [None if b is None else context.broadcast(b) for b in (asked, counted)]
 
@@ -100,17 +103,22 @@ def _count_hashes(docs: DataFrame, longest: int, asked: np.ndarray | None = None
         wanted, known = (f and f.value for f in filters)
         for lang, text in _texts_by_lang(batches):
             for own, block in _blocks(text, longest - 1):
-                taken, shorter = [], None
+                taken, shorter, hopeful = [], None, None  # hopeful: which of the shorter phrases may be frequent
                 for hashes, real, _, _ in _hashed_phrases(block, own, _seed(lang), longest):
                     if shorter is None:
-                        real = real & (known is None)
+                        new = np.full(len(hashes), known is None)
                     elif wanted is not None:
-                        held = _holds(wanted, shorter)
-                        real = real & held[:-1] & held[1:]
+                        new = hopeful[:-1] & hopeful[1:]
                         if known is not None:
                             held = _holds(known, shorter)
-                            real &= ~(held[:-1] & held[1:])
-                    taken.append(hashes[real])
+                            new &= ~(held[:-1] & held[1:])
+                    else:
+                        new = np.full(len(hashes), True)
+                    taken.append(hashes[real & new])
+                    if wanted is not None:
+                        hopeful = _holds(wanted, hashes)
+                        if known is not None:
+                            hopeful |= new
                     shorter = hashes
                 if taken:
                     values, n = np.unique(np.concatenate(taken), return_counts=True)
@@ -175,11 +183,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: int = 16
     proposed = _count_hashes(docs.where(F.pmod(F.xxhash64("text"), F.lit(sample)) == 0), longest).where(F.col("n") >= max(2, 0.6 * least / sample))
     asked = _bitmap(proposed)
     frequent = stage(_count_hashes(docs, longest, asked).where(F.col("n") >= least), "frequent-phrases")
-    found, counted = _bitmap(frequent), asked
-    while (found & ~counted).any():
-        asked = counted | found
-        frequent = stage(_count_hashes(docs, longest, asked, counted).where(F.col("n") >= least), "border-phrases")
-        found, counted = found | _bitmap(frequent), asked
+    found = _bitmap(frequent)
+    if (found & ~asked).any():
+        found |= _bitmap(_count_hashes(docs, longest, found, asked).where(F.col("n") >= least))
     counts = _count_phrases(docs, longest, found)
     return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
 

@@ -55,3 +55,11 @@ def test_border_makes_up_for_a_sample_that_proposes_nothing(spark, rows):
     docs = spark.createDataFrame([(lang or "und", text) for lang, text in rows], "lang string, text string")
     whole = C.frequent_phrases(docs, 12, 5, sample=1)
     assert sorted(C.frequent_phrases(docs, 12, 5, sample=1 << 40).collect()) == sorted(whole.collect())
+
+
+def test_one_pass_counts_all_that_the_sample_missed(spark, rows, monkeypatch):
+    passes, plain_count = [], C._count_hashes
+    monkeypatch.setattr(C, "_count_hashes", lambda *args: passes.append(args) or plain_count(*args))
+    docs = spark.createDataFrame([(lang or "und", text) for lang, text in rows], "lang string, text string")
+    assert C.frequent_phrases(docs, 12, 5, sample=1 << 40).where("size(split(phrase, ' ')) = 5").count() > 0
+    assert len(passes) == 3  # the sample, what it proposed, and the rest
