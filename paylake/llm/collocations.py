@@ -32,6 +32,7 @@ BETWEEN_WORDS = re.compile(rb"[ \t.,;:!?\n\v\f\r]|$")
 BLOCK = 4 << 20  # bytes of text that are counted at once
 BITMAP_BITS = 27  # 16 MB
 MOST_COUNTED = 400_000  # different phrases that a task holds before it passes their counts on
+TASKS_PER_CORE = 2  # in the last pass
 
 
 def _blocks(text: bytes, words: int) -> Iterator[tuple[int, bytes]]:
@@ -139,7 +140,16 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
 
 def _count_phrases(docs: DataFrame, longest: int, asked: np.ndarray) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases in the bitmap ``asked``; the phrase '' has the number of all words."""
-    held = docs.sparkSession.sparkContext.broadcast(asked)
+    return _phrases_by_task(docs, longest, asked).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _phrases_by_task(docs: DataFrame, longest: int, asked: np.ndarray) -> DataFrame:
+    """What :func:`_count_phrases` adds up.
+
+    Nearly every task meets nearly every frequent phrase.  So the tasks are as many as keep the cluster busy, and not more with more text.
+    """
+    context = docs.sparkSession.sparkContext
+    held = context.broadcast(asked)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases: dict[int, tuple[str, bytes]] = {}
@@ -173,7 +183,7 @@ def _count_phrases(docs: DataFrame, longest: int, asked: np.ndarray) -> DataFram
         if found:
             yield passed()
 
-    return docs.mapInArrow(spelled, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return docs.coalesce(TASKS_PER_CORE * context.defaultParallelism).mapInArrow(spelled, "lang string, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: int = 16) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paylake.llm import collocations as C
@@ -63,3 +64,11 @@ def test_one_pass_counts_all_that_the_sample_missed(spark, rows, monkeypatch):
     docs = spark.createDataFrame([(lang or "und", text) for lang, text in rows], "lang string, text string")
     assert C.frequent_phrases(docs, 12, 5, sample=1 << 40).where("size(split(phrase, ' ')) = 5").count() > 0
     assert len(passes) == 3  # the sample, what it proposed, and the rest
+
+
+def test_counts_to_add_up_do_not_grow_with_the_partitions(spark, rows):
+    docs = spark.createDataFrame([(lang or "und", text) for lang, text in rows], "lang string, text string")
+    every = np.full(1 << 10, 255, np.uint8)
+    phrases = C._count_phrases(docs, 1, every).count()
+    tasks = C.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert C._phrases_by_task(docs.repartition(8 * tasks), 1, every).count() <= phrases * tasks
